@@ -11,17 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.operators import checks, star as st
+from marketstar.operators import checks, load, refresh, star as st
 from marketstar.operators.quantile import approx_quantile
-from marketstar.plans import reports as rp
+from marketstar.plans import dashboards as db, reports as rp
 from marketstar.plans.context import SP_ROLE
 from marketstar.sources.raw import read_raw_tables
+from marketstar.streaming import live_kpis
 
 
 def _star(spark: SparkSession, tables_dir: str) -> st.Star:
     return st.Star(read_raw_tables(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- load and refresh
+
+
+def load_raw_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Parse, check and store the raw tables under the shared folder; nine-row report."""
+    return load.load_raw_tables(spark, tables_dir, fmt)
+
+
+def refresh_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build, store, publish and check the star; returns the stored fact."""
+    return refresh.refresh_star(_star(spark, tables_dir)).fact
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -292,3 +306,34 @@ def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_order_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.late_order_list(_star(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- dashboard pages
+
+
+def executive_dashboard(spark: SparkSession, tables_dir: str, year: int = 2022, quarter: int = 4,
+                        role: str | None = "regional_sp") -> DataFrame:
+    """Executive page for one quarter, as the SP regional role sees it, stacked long."""
+    roles = {SP_ROLE.name: SP_ROLE}
+    visuals = db.executive_page(_star(spark, tables_dir), year, quarter, roles[role] if role else None)
+    return db.stack_page("executive", visuals)
+
+
+def sales_dashboard(spark: SparkSession, tables_dir: str, year: int = 2022, quarter: int | None = None,
+                    category: str | None = None) -> DataFrame:
+    """Sales page for one year (drill-through into the top category by default), stacked long."""
+    return db.stack_page("sales", db.sales_page(_star(spark, tables_dir), year, quarter, category))
+
+
+def operations_dashboard(spark: SparkSession, tables_dir: str, year: int | None = None,
+                         quarter: int | None = None, target: float = 0.10) -> DataFrame:
+    """Operations page over all periods by default, stacked long."""
+    return db.stack_page("operations", db.operations_page(_star(spark, tables_dir), year, quarter, target))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def live_kpi_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the order and line streams until caught up; the four executive figures."""
+    return live_kpis.live_kpi_refresh(spark, tables_dir)

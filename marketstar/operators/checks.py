@@ -141,14 +141,18 @@ def payment_type_item_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def check_fact_grain(star: Star) -> DataFrame:
-    """fact_rows against delivered lines; distinct line keys; whether sequence-1 payments fanned out."""
+def check_fact_grain(star: Star, fact: DataFrame | None = None) -> DataFrame:
+    """fact_rows against delivered lines; distinct line keys; whether sequence-1 payments fanned out.
+
+    ``fact`` defaults to the star's own fact; a stored copy can be checked
+    against the raw tables the star was built from.
+    """
     raw = star._need_raw()
     expected = delivered_items(raw.order_items, raw.shop_orders, star.status).select(
         F.count(F.lit(1))
     ).scalar()
     return (
-        star.fact_order_items.agg(
+        (star.fact_order_items if fact is None else fact).agg(
             F.count(F.lit(1)).alias("fact_rows"),
             F.count_distinct("order_id", "order_item_id").alias("distinct_keys"),
         )

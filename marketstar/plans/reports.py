@@ -348,15 +348,18 @@ def category_rank(
 def category_rank_by_state(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     """Within each state with sales, rank every category, unsold ones included.
 
-    The output is by definition every (state, category) pair, so the sold
-    pairs are extended with the category vocabulary: both inputs are small
-    dimension lists (states with sales, distinct category names), and the
-    category list is broadcast.
+    The output is by definition one row per (state, category). Instead of a
+    join without keys, each state row is expanded with the category
+    vocabulary, a scalar subquery over the product dimension whose size is
+    the number of category names (about a hundred), not the number of rows.
+    Sold pairs are then attached with an ordinary equi-join, null-safe on state.
     """
     rows = with_attributes(sales(star, ctx.drop("category")), star, ["customer_state", "category"])
     sold = rows.where(F.col("category").isNotNull()).groupBy("customer_state", "category").agg(_revenue())
-    states = rows.select("customer_state").distinct()
-    pairs = states.crossJoin(F.broadcast(_all_categories(star)))
+    vocabulary = _all_categories(star).agg(F.collect_set("category")).scalar()
+    pairs = rows.select("customer_state").distinct().select(
+        "customer_state", F.explode(vocabulary).alias("category")
+    )
     joined = pairs.join(
         sold,
         (pairs["customer_state"].eqNullSafe(sold["customer_state"])) & (pairs["category"] == sold["category"]),

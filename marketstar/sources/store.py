@@ -21,10 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 _POINTER = "_CURRENT"
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Falls back to the warehouse folder when the setting is absent.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/")
+
+
 def default_store_root(spark: SparkSession, area: str) -> str:
     """A folder for stored tables inside the session's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/marketstar/{area}"
+    return f"{shared_folder(spark)}/marketstar/{area}"
 
 
 def _local_path(uri: str) -> str | None:
@@ -80,6 +92,22 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return f"{root.rstrip('/')}/{name}/{version}" if version else None
 
 
+def write_version(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as a new, not yet current, version of ``name``; returns the version."""
+    version = f"v-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}/{version}")
+    return version
+
+
+def version_path(root: str, name: str, version: str) -> str:
+    return f"{root.rstrip('/')}/{name}/{version}"
+
+
+def make_current(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Point ``name`` at a complete version written by ``write_version``."""
+    _write_text(spark, f"{root.rstrip('/')}/{name}/{_POINTER}", version)
+
+
 def replace_table(
     df: DataFrame,
     root: str,
@@ -101,6 +129,44 @@ def replace_table(
     return target
 
 
+def replace_tables(
+    frames: dict[str, DataFrame],
+    root: str,
+    name: str,
+    *,
+    layout: dict[str, dict] | None = None,
+) -> str:
+    """Write several tables as one new version of ``name`` and switch to it at once.
+
+    Each table goes to ``<version>/<table>``; the pointer moves only after all
+    of them are complete, so readers see either the old set or the new one.
+    ``layout`` gives per-table ``repartition_by_range`` and ``sort_within``.
+    """
+    if not frames:
+        raise ValueError("nothing to store")
+    spark = next(iter(frames.values())).sparkSession
+    version = f"v-{uuid.uuid4().hex}"
+    base = f"{root.rstrip('/')}/{name}/{version}"
+    for table, df in frames.items():
+        options = (layout or {}).get(table, {})
+        out = df
+        if options.get("repartition_by_range"):
+            out = out.repartitionByRange(*options["repartition_by_range"])
+        if options.get("sort_within"):
+            out = out.sortWithinPartitions(*options["sort_within"])
+        out.write.mode("errorifexists").parquet(f"{base}/{table}")
+    _write_text(spark, f"{root.rstrip('/')}/{name}/{_POINTER}", version)
+    return base
+
+
+def read_tables(spark: SparkSession, root: str, name: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Read the current version of a set stored with ``replace_tables``."""
+    path = current_version(spark, root, name)
+    if path is None:
+        raise FileNotFoundError(f"no stored copy of {name} under {root}")
+    return {table: spark.read.parquet(f"{path}/{table}") for table in tables}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the current stored copy of ``name``."""
     path = current_version(spark, root, name)
