@@ -61,22 +61,21 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     doubling; one malformed row aborts the read. Only the reviews table holds
     free text that may span lines, so only it gives up splittable reads.
     """
-    return spark.read.csv(
-        path,
-        schema=RAW_SCHEMAS[table],
-        header=True,
-        enforceSchema=True,
-        sep=",",
-        quote='"',
-        escape='"',
-        nullValue=_CSV_NULL_SENTINEL,
-        emptyValue="",
-        mode="FAILFAST",
-        multiLine=table in MULTILINE_TABLES,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-    )
+    options = {
+        "header": True,
+        "enforceSchema": True,
+        "sep": ",",
+        "quote": '"',
+        "escape": '"',
+        "nullValue": _CSV_NULL_SENTINEL,
+        "emptyValue": "",
+        "mode": "FAILFAST",
+        "multiLine": table in MULTILINE_TABLES,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    }
+    return spark.read.schema(RAW_SCHEMAS[table]).options(**options).csv(path)
 
 
 def read_raw_table(spark: SparkSession, tables_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
