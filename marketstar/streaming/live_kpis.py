@@ -1,32 +1,33 @@
 """Live executive figures over streams of orders and order lines.
 
 Orders and lines arrive as two streams, in any relative order: a line may
-come long before or after its order. Both are mapped to one event stream and
-grouped by ``order_id`` into a stateful operator that keeps, per order,
-whether it was seen and delivered, its purchase date, and the cents of lines
-that are still waiting for their order. It emits only deltas: a delivered
-order's revenue and line count (and a 1 the first time it has a line) under
-its purchase month, plus the latest purchase date it saw. The state is one
-small row per order and lives in the state store, partitioned by order id.
-
-Each micro-batch folds its deltas by month (a few rows) and writes them to
-``deltas/batch_id=<n>``, replacing that folder. After a stop, the batch that
-was in flight is replayed with the same data and the same id, so it replaces
-its own output: nothing is lost or counted twice. The figures are one small
-aggregate over the folded deltas.
+come long before or after its order. The matching is two stream-stream
+inner joins on ``order_id``, whose buffered rows live in the JVM state store
+(RocksDB when the session has not chosen a provider), partitioned by order
+id, so a line meets its delivered order whichever arrives first:
+
+- delivered orders joined with every line give each fact line exactly once,
+  with its purchase month (revenue and line count);
+- delivered orders joined with the first line of each order (a streaming
+  de-duplication on ``order_id``) give each order with lines exactly once
+  (the distinct order count);
+- every order of any status contributes its purchase date (the latest
+  purchase date sets the shifted calendar).
+
+The three are unioned into one delta stream. Each micro-batch folds its
+deltas by month (a few rows) and writes them to ``deltas/batch_id=<n>``,
+replacing that folder. After a stop, the batch that was in flight is replayed
+with the same data and the same id, so it replaces its own output: nothing is
+lost or counted twice. The figures are one small aggregate over the deltas.
+No row-at-a-time Python runs anywhere in the stream.
 """
 
 from __future__ import annotations
 
 import hashlib
-import sys
-from typing import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketstar.functions.measures import ratio
 from marketstar.operators.star import DELIVERED
@@ -34,82 +35,35 @@ from marketstar.schemas import RAW_SCHEMAS
 from marketstar.sources import store
 from marketstar.sources.raw import table_path
 
-EVENT_COLUMNS = ("order_id", "is_order", "delivered", "purchase_date", "price_cents")
-DELTA_SCHEMA = (
-    "month date, revenue_cents bigint, orders bigint, lines bigint, latest_purchase date"
-)
-STATE_SCHEMA = (
-    "seen boolean, delivered boolean, purchase_date date, pending_cents bigint, pending_lines bigint, counted boolean"
-)
+DELTA_SCHEMA = "month date, revenue_cents bigint, orders bigint, lines bigint, latest_purchase date"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def order_events(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
-    return orders.select(
-        "order_id",
-        F.lit(True).alias("is_order"),
-        F.coalesce(F.col("order_status") == F.lit(status), F.lit(False)).alias("delivered"),
-        F.to_date("order_purchase_timestamp").alias("purchase_date"),
-        F.lit(None).cast("bigint").alias("price_cents"),
-    )
-
-
-def line_events(items: DataFrame) -> DataFrame:
-    """Lines as events; price in whole cents so sums stay exact in the state."""
-    return items.select(
-        "order_id",
-        F.lit(False).alias("is_order"),
-        F.lit(None).cast("boolean").alias("delivered"),
-        F.lit(None).cast("date").alias("purchase_date"),
-        (F.col("price") * 100).cast("bigint").alias("price_cents"),
-    )
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One order's events of this batch → its deltas; updates the order's state."""
-    if state.exists:
-        seen, delivered, purchase, pending_cents, pending_lines, counted = state.get
-    else:
-        seen, delivered, purchase, pending_cents, pending_lines, counted = False, False, None, 0, 0, False
-    latest = None
-    for events in batches:
-        orders = events[events["is_order"]]
-        if len(orders):
-            dates = orders["purchase_date"].dropna()
-            if len(dates):
-                latest = dates.max()
-            if not seen:
-                # Order ids are unique in the order table, so the first arrival is the order.
-                seen = True
-                delivered = bool(orders["delivered"].iloc[0])
-                purchase = orders["purchase_date"].iloc[0]
-                purchase = None if pd.isna(purchase) else purchase
-        lines = events[~events["is_order"]]
-        pending_cents += int(lines["price_cents"].dropna().sum())
-        pending_lines += len(lines)
-    out = []
-    if seen and not delivered:
-        pending_cents, pending_lines = 0, 0
-    if seen and delivered and pending_lines:
-        month = None if purchase is None else purchase.replace(day=1)
-        out.append((month, pending_cents, 0 if counted else 1, pending_lines, latest))
-        counted = True
-        pending_cents, pending_lines = 0, 0
-    elif latest is not None:
-        out.append((None, 0, 0, 0, latest))
-    state.update((seen, delivered, purchase, pending_cents, pending_lines, counted))
-    if out:
-        yield pd.DataFrame(out, columns=["month", "revenue_cents", "orders", "lines", "latest_purchase"])
+def _delta(month: Column, cents: Column, orders: int, lines: int, latest: Column) -> list[Column]:
+    return [
+        month.alias("month"),
+        cents.cast("bigint").alias("revenue_cents"),
+        F.lit(orders).cast("bigint").alias("orders"),
+        F.lit(lines).cast("bigint").alias("lines"),
+        latest.cast("date").alias("latest_purchase"),
+    ]
 
 
 def order_deltas(orders: DataFrame, items: DataFrame, status: str = DELIVERED) -> DataFrame:
-    """Per-order stateful matching of lines to delivered orders, as revenue deltas."""
-    events = order_events(orders, status).unionByName(line_events(items))
-    # Ship the state function with the plan, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return events.groupBy("order_id").applyInPandasWithState(
-        _advance, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    """Revenue, order and latest-purchase deltas from an order stream and a line stream.
+
+    Prices become whole cents so that every sum stays exact.
+    """
+    delivered = orders.where(F.col("order_status") == F.lit(status)).select(
+        "order_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month")
     )
+    lines = items.select("order_id", (F.col("price") * 100).cast("bigint").alias("cents"))
+    no_date = F.lit(None).cast("date")
+    revenue = delivered.join(lines, "order_id").select(*_delta(F.col("month"), F.col("cents"), 0, 1, no_date))
+    first_lines = lines.select("order_id").dropDuplicates(["order_id"])
+    counted = delivered.join(first_lines, "order_id").select(*_delta(F.col("month"), F.lit(0), 1, 0, no_date))
+    latest = orders.select(*_delta(no_date, F.lit(0), 0, 0, F.to_date("order_purchase_timestamp")))
+    return revenue.unionByName(counted).unionByName(latest)
 
 
 def fold_deltas(deltas: DataFrame) -> DataFrame:
@@ -126,10 +80,11 @@ def live_figures(folded: DataFrame) -> DataFrame:
     """The four executive figures from folded deltas (one row, also when empty)."""
     last_month = folded.select(F.trunc(F.max("latest_purchase"), "month")).scalar()
     cents = F.col("revenue_cents").cast("decimal(38,0)")
+    has_lines = F.col("lines") > 0
     totals = folded.agg(
-        F.sum(F.when(F.col("lines") > 0, cents)).alias("_cents"),
+        F.sum(F.when(has_lines, cents)).alias("_cents"),
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.sum(F.when((F.col("lines") > 0) & (F.col("month") < last_month), cents)).alias("_lm_cents"),
+        F.sum(F.when(has_lines & (F.col("month") < last_month), cents)).alias("_lm_cents"),
     )
     revenue = (F.col("_cents") / 100).cast("decimal(20,2)")
     lm = (F.col("_lm_cents") / 100).cast("decimal(20,2)")
