@@ -192,3 +192,32 @@ def with_attributes(fact: DataFrame, star: Star, attributes: Iterable[str], how:
         cols = [F.col(ATTRIBUTE_COLUMN.get(n, n)).alias(n) for n in names]
         out = out.join(source.select(key, *cols), key, how)
     return out
+
+
+def sum_by_attributes(
+    fact: DataFrame,
+    star: Star,
+    attributes: Iterable[str],
+    how: str = "left",
+    value: str = "price",
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """``sum(value)`` per attribute group, summed per dimension key before the joins.
+
+    Sums add up, so the fact is first reduced to one row per (dimension keys,
+    date parts, ``extra`` columns) with a map-side partial aggregate; the
+    dimension joins then see one row per key instead of one per line, and the
+    shuffle that feeds them already partitions by the key. The result column
+    is ``_sum``; group columns are the attributes and the ``extra`` names.
+    """
+    attributes = list(attributes)
+    extra = dict(extra or {})
+    dates = [a for a in attributes if a in ("year", "quarter", "month")]
+    joined_attributes = [a for a in attributes if a not in dates]
+    keys = sorted({DIMENSION_OF[a][1] for a in joined_attributes})
+    groups = [F.col(k) for k in keys]
+    groups += [_date_part(a, F.col("full_date")).alias(a) for a in dates]
+    groups += [column.alias(name) for name, column in extra.items()]
+    reduced = fact.groupBy(*groups).agg(F.sum(value).alias("_sum"))
+    out = with_attributes(reduced, star, joined_attributes, how)
+    return out.groupBy(*attributes, *extra).agg(F.sum("_sum").alias("_sum"))

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from marketstar.functions.dates import quarter_bounds, shift_months
 from marketstar.functions.measures import blank_if_zero, growth, late_orders, ratio
-from marketstar.plans.context import EMPTY, FilterContext, Role, apply_context, restrict, with_attributes
+from marketstar.plans.context import (
+    EMPTY,
+    FilterContext,
+    Role,
+    apply_context,
+    restrict,
+    sum_by_attributes,
+    with_attributes,
+)
 from marketstar.operators.star import Star
 
 REVENUE = "decimal(20,2)"
@@ -31,6 +39,12 @@ def _revenue() -> Column:
     return F.sum("price").cast(REVENUE).alias("total_revenue")
 
 
+def revenue_per(star: Star, by: list[str], ctx: FilterContext = EMPTY, how: str = "left") -> DataFrame:
+    """Revenue per group of ``by`` attributes, summed per dimension key before joining."""
+    summed = sum_by_attributes(sales(star, ctx), star, by, how)
+    return summed.select(*by, F.col("_sum").cast(REVENUE).alias("total_revenue"))
+
+
 def _orders() -> Column:
     return F.count_distinct("order_id").alias("total_orders")
 
@@ -61,8 +75,7 @@ def revenue_by(star: Star, by: list[str], ctx: FilterContext = EMPTY, how: str =
 
 
 def revenue_by_category_state(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
-    rows = with_attributes(sales(star, ctx), star, ["category", "customer_state"])
-    return rows.groupBy("category", "customer_state").agg(_revenue())
+    return revenue_per(star, ["category", "customer_state"], ctx)
 
 
 def orders_by_category(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
@@ -114,13 +127,16 @@ def month_over_month(
     Date filters in ``ctx`` select the reported months; last month's revenue
     is read with only the non-date filters.
     """
-    base = with_attributes(sales(star, ctx.drop_dates()), star, by, how).withColumn(
-        "_month", F.trunc("full_date", "month")
-    )
-    aggs = [F.sum("price").alias("_rev")]
+    rows = sales(star, ctx.drop_dates())
     if with_orders:
-        aggs.append(F.count_distinct("order_id").alias("_orders"))
-    monthly = base.groupBy(*by, "_month").agg(*aggs)
+        base = with_attributes(rows, star, by, how).withColumn("_month", F.trunc("full_date", "month"))
+        monthly = base.groupBy(*by, "_month").agg(
+            F.sum("price").alias("_rev"), F.count_distinct("order_id").alias("_orders")
+        )
+    else:
+        monthly = sum_by_attributes(
+            rows, star, by, how, extra={"_month": F.trunc("full_date", "month")}
+        ).withColumnRenamed("_sum", "_rev")
     current = monthly.select(
         *by,
         "_month",
@@ -255,8 +271,7 @@ def role_kpi_summary(star: Star, role: Role, ctx: FilterContext = EMPTY) -> Data
 
 
 def monthly_revenue_trend(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
-    rows = with_attributes(sales(star, ctx), star, ["year", "month"])
-    return rows.groupBy("year", "month").agg(_revenue())
+    return revenue_per(star, ["year", "month"], ctx)
 
 
 def period_hierarchy(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
@@ -291,7 +306,7 @@ def period_hierarchy(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
 
 def revenue_by_state(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     """States by revenue, largest first; ties by state name with NULL last."""
-    by_state = with_attributes(sales(star, ctx), star, ["customer_state"]).groupBy("customer_state").agg(_revenue())
+    by_state = revenue_per(star, ["customer_state"], ctx)
     order = Window.orderBy(F.desc("total_revenue"), F.asc_nulls_last("customer_state"))
     return by_state.select(F.row_number().over(order).alias("position"), "customer_state", "total_revenue")
 
@@ -301,8 +316,7 @@ def revenue_by_state(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
 
 def category_revenue(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     """Revenue per English category; lines with a missing or unknown product are left out."""
-    rows = with_attributes(sales(star, ctx), star, ["category"], how="inner")
-    return rows.groupBy("category").agg(_revenue())
+    return revenue_per(star, ["category"], ctx, how="inner")
 
 
 def top_categories(star: Star, ctx: FilterContext = EMPTY, n: int = 10) -> DataFrame:
@@ -354,17 +368,18 @@ def category_rank_by_state(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     the number of category names (about a hundred), not the number of rows.
     Sold pairs are then attached with an ordinary equi-join, null-safe on state.
     """
-    rows = with_attributes(sales(star, ctx.drop("category")), star, ["customer_state", "category"])
-    sold = rows.where(F.col("category").isNotNull()).groupBy("customer_state", "category").agg(_revenue())
+    by_pair = revenue_per(star, ["customer_state", "category"], ctx.drop("category"))
+    sold = by_pair.where(F.col("category").isNotNull())
     vocabulary = _all_categories(star).agg(F.collect_set("category")).scalar()
-    pairs = rows.select("customer_state").distinct().select(
+    pairs = by_pair.select("customer_state").distinct().select(
         "customer_state", F.explode(vocabulary).alias("category")
     )
-    joined = pairs.join(
-        sold,
-        (pairs["customer_state"].eqNullSafe(sold["customer_state"])) & (pairs["category"] == sold["category"]),
+    p, q = pairs.alias("p"), sold.alias("q")
+    joined = p.join(
+        q,
+        F.col("p.customer_state").eqNullSafe(F.col("q.customer_state")) & (F.col("p.category") == F.col("q.category")),
         "left",
-    ).select(pairs["customer_state"], pairs["category"], sold["total_revenue"])
+    ).select(F.col("p.customer_state"), F.col("p.category"), F.col("q.total_revenue"))
     order = Window.partitionBy("customer_state").orderBy(F.coalesce("total_revenue", F.lit(0)).desc())
     return joined.select(
         "customer_state", "category", "total_revenue", F.rank().over(order).cast("int").alias("category_rank")
@@ -377,10 +392,11 @@ def top_state_by_category(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     ``max(struct(revenue, state))`` compares revenue first and the name second,
     so the tie rule is part of the aggregate and needs no sort of the groups.
     """
-    rows = with_attributes(sales(star, ctx), star, ["category", "customer_state"], how="inner").where(
-        F.col("customer_state").isNotNull()
+    by_pair = (
+        revenue_per(star, ["category", "customer_state"], ctx, how="inner")
+        .where(F.col("customer_state").isNotNull())
+        .withColumnRenamed("total_revenue", "rev")
     )
-    by_pair = rows.groupBy("category", "customer_state").agg(F.sum("price").cast(REVENUE).alias("rev"))
     best = by_pair.groupBy("category").agg(F.max(F.struct("rev", "customer_state")).alias("_best"))
     return best.select(
         "category",
@@ -403,14 +419,12 @@ def top_category_leading_states(star: Star, ctx: FilterContext = EMPTY, n: int =
 
 def category_share(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     """Each category's share of the visible revenue (treemap); unknown products form the NULL group."""
-    rows = with_attributes(sales(star, ctx), star, ["category"])
-    by_category = rows.groupBy("category").agg(_revenue())
+    by_category = revenue_per(star, ["category"], ctx)
     return by_category.withColumn("share", ratio(F.col("total_revenue"), F.sum("total_revenue").over(Window.partitionBy())))
 
 
 def category_monthly_trend(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
-    rows = with_attributes(sales(star, ctx), star, ["category", "year", "month"])
-    return rows.groupBy("category", "year", "month").agg(_revenue())
+    return revenue_per(star, ["category", "year", "month"], ctx)
 
 
 def product_drill_through(star: Star, category: str | None = None, ctx: FilterContext = EMPTY) -> DataFrame:
@@ -500,8 +514,7 @@ def revenue_contribution(star: Star, by: list[str] | None = None, ctx: FilterCon
     if any, is applied after the shares are computed.
     """
     by = ["year"] if by is None else by
-    rows = with_attributes(sales(star, ctx.drop("customer_segment")), star, [*by, "customer_segment"])
-    grouped = rows.groupBy(*by, "customer_segment").agg(_revenue())
+    grouped = revenue_per(star, [*by, "customer_segment"], ctx.drop("customer_segment"))
     out = grouped.withColumn(
         "contribution", ratio(F.col("total_revenue"), F.sum("total_revenue").over(Window.partitionBy(*by)))
     )
