@@ -3,7 +3,7 @@
 The six tables are written as one new version and switched to together, so
 reports never see a half-refreshed star and a rerun after a stop simply
 writes another complete version. The fact is range-partitioned and sorted
-on ``full_date``: each file then covers a date range, and the min/max
+on ``full_date`` (then ``order_id``): each file then covers a date range, and the min/max
 statistics of the Parquet row groups let period slicers skip files. After
 the switch, the stored tables are registered as temporary views under their
 own names, so they are queryable in SQL, and the row counts, the fact grain
@@ -24,7 +24,8 @@ from marketstar.sources import store
 log = logging.getLogger(__name__)
 
 STAR_LAYOUT = {
-    "fact_order_items": {"repartition_by_range": ("full_date",), "sort_within": ("full_date", "order_id")},
+    # order_id as a second range key lets one very busy day span several files.
+    "fact_order_items": {"repartition_by_range": ("full_date", "order_id"), "sort_within": ("full_date", "order_id")},
     "dim_delivery": {"sort_within": ("order_id",)},
 }
 
