@@ -120,6 +120,9 @@ def load_raw_tables(
             continue
         if row["loaded"]:
             store.make_current(spark, root, name, versions[name])
+        else:
+            # The staged copy was written by this run and failed its checks.
+            store.discard_version(spark, root, name, versions[name])
         report.append(tuple(row[field.name] for field in REPORT_SCHEMA.fields))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

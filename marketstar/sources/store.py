@@ -103,6 +103,16 @@ def version_path(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name}/{version}"
 
 
+def discard_version(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Remove a version this run wrote with ``write_version`` and did not make current."""
+    if not version.startswith("v-") or "/" in version:
+        raise ValueError(f"not a version folder: {version}")
+    if _read_text(spark, f"{root.rstrip('/')}/{name}/{_POINTER}") == version:
+        raise ValueError(f"{name}/{version} is the current version")
+    fs, path = _hadoop_fs(spark, version_path(root, name, version))
+    fs.delete(path, True)
+
+
 def make_current(spark: SparkSession, root: str, name: str, version: str) -> None:
     """Point ``name`` at a complete version written by ``write_version``."""
     _write_text(spark, f"{root.rstrip('/')}/{name}/{_POINTER}", version)
