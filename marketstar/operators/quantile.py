@@ -128,7 +128,12 @@ def exact_quantile(
     rationals. NULLs are ignored; with no values the result is None.
     """
     p = Fraction(p)
-    cached = values.select(column).where(F.col(column).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    present = values.select(column).where(F.col(column).isNotNull())
+    # The passes below read the values several times. With a shared checkpoint
+    # folder they read a reliable checkpoint, so a lost executor costs a re-read,
+    # not a recomputation of the upstream joins; without one, a cache.
+    reliable = present.sparkSession.sparkContext.getCheckpointDir() is not None
+    cached = present.checkpoint(eager=True) if reliable else present.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = cached.count()
         if n == 0:
@@ -145,7 +150,8 @@ def exact_quantile(
             return QuantileResult(v_low, n)
         return QuantileResult(v_low + (h - lower) * (v_high - v_low), n)
     finally:
-        cached.unpersist()
+        if not reliable:
+            cached.unpersist()
 
 
 def approx_quantile(value: Column, p: float = 0.8, accuracy: int = 10_000) -> Column:
