@@ -420,7 +420,8 @@ def top_category_leading_states(star: Star, ctx: FilterContext = EMPTY, n: int =
 def category_share(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     """Each category's share of the visible revenue (treemap); unknown products form the NULL group."""
     by_category = revenue_per(star, ["category"], ctx)
-    return by_category.withColumn("share", ratio(F.col("total_revenue"), F.sum("total_revenue").over(Window.partitionBy())))
+    total = by_category.agg(F.sum("total_revenue")).scalar()
+    return by_category.withColumn("share", ratio(F.col("total_revenue"), total))
 
 
 def category_monthly_trend(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
@@ -499,9 +500,8 @@ def segment_summary(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     by_segment = rows.groupBy("customer_segment").agg(
         F.count_distinct("customer_id").alias("customers"), _orders(), _revenue()
     )
-    out = by_segment.withColumn(
-        "contribution", ratio(F.col("total_revenue"), F.sum("total_revenue").over(Window.partitionBy()))
-    )
+    total = by_segment.agg(F.sum("total_revenue")).scalar()
+    out = by_segment.withColumn("contribution", ratio(F.col("total_revenue"), total))
     if "customer_segment" in ctx.values:
         out = out.where(F.col("customer_segment").isin(list(ctx.values["customer_segment"])))
     return out
