@@ -189,6 +189,10 @@ def monthly_late_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.monthly_late_rate(_star(spark, tables_dir))
 
 
+def seller_late_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.seller_late_rate_by_state(_star(spark, tables_dir))
+
+
 def category_rank(spark: SparkSession, tables_dir: str, year: int = 2022, categories: list[str] | None = None) -> DataFrame:
     return rp.category_rank(_star(spark, tables_dir), year, categories)
 

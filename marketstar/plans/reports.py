@@ -111,6 +111,29 @@ def monthly_late_rate(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     return late_rate_by(star, ["year", "month"], ctx)
 
 
+def seller_late_rate_by_state(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
+    """Late-delivery rate per seller state, next to the customer-state view.
+
+    An order counts once in every state that shipped one of its lines, so a
+    state whose sellers ship late stands out even when its customers do not
+    receive late. Lines are first reduced to (seller, order) pairs, which a
+    map-side aggregate does before the shuffle; the seller join then sees one
+    row per pair, and the distinct count groups on (state, order), so a state
+    holding most sellers still spreads over many tasks.
+    """
+    pairs = (
+        sales(star, ctx)
+        .groupBy("seller_id", "order_id")
+        .agg(F.any_value("delay_days").alias("delay_days"))
+    )
+    rows = with_attributes(pairs, star, ["seller_state"])
+    return (
+        rows.groupBy("seller_state")
+        .agg(_orders(), late_orders().alias("late_orders"))
+        .withColumn("late_rate", ratio(blank_if_zero(F.col("late_orders")), F.col("total_orders")))
+    )
+
+
 # ---------------------------------------------------------------- month over month
 
 

@@ -244,6 +244,23 @@ def test_late_rate_counts_orders_once_and_blank_without_late(make_raw):
     assert rp.late_rate_vs_target(Star(raw)).first()["late_rate"] is None
 
 
+def test_seller_late_rate_counts_an_order_once_per_shipping_state(make_raw):
+    est = dt.datetime(2022, 2, 1)
+    raw = make_raw(
+        customers=[customer("c1", state="RJ")],
+        sellers=[("s1", "01000", "city", "SP"), ("s2", "20000", "city", "MG"), ("s3", "01001", "city", "SP")],
+        shop_orders=[order("o1", "c1", delivered=est + dt.timedelta(days=3), estimated=est),
+                     order("o2", "c1", delivered=est, estimated=est), order("o3", "c1")],
+        order_items=[item("o1", 1, seller="s1"), item("o1", 2, seller="s3"), item("o1", 3, seller="s2"),
+                     item("o2", 1, seller="s1"), item("o3", 1, seller="s9")],
+    )
+    rows = {r["seller_state"]: r for r in rp.seller_late_rate_by_state(Star(raw)).collect()}
+    assert {k: (v["total_orders"], v["late_orders"]) for k, v in rows.items()} == {
+        "SP": (2, 1), "MG": (1, 1), None: (1, 0)
+    }
+    assert rows["MG"]["late_rate"] == 1.0 and rows[None]["late_rate"] is None
+
+
 def test_approx_threshold_rank_is_within_bound(spark, data_root):
     from marketstar import jobs
 
