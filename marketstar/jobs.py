@@ -260,6 +260,10 @@ def category_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.category_growth(_star(spark, tables_dir))
 
 
+def category_growth_in_period(spark: SparkSession, tables_dir: str, year: int = 2022, quarter: int = 1) -> DataFrame:
+    return rp.category_growth_in_period(_star(spark, tables_dir), year, quarter)
+
+
 def state_revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.state_revenue_growth(_star(spark, tables_dir))
 

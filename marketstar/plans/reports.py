@@ -229,6 +229,18 @@ def category_growth(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     )
 
 
+def category_growth_in_period(
+    star: Star, year: int = 2022, quarter: int = 1, ctx: FilterContext = EMPTY
+) -> DataFrame:
+    """The category growth table under a year-quarter slicer.
+
+    The slicer selects the reported months only; each month's last-month
+    revenue is still read from the month before, so January compares with
+    December of the year before even though December is outside the slicer.
+    """
+    return category_growth(star, ctx.with_period(year, quarter))
+
+
 def state_revenue_growth(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     return month_over_month(star, ["customer_state"], ctx).select(
         "customer_state", "year", "month", "total_revenue", "revenue_lm", "growth"

@@ -261,6 +261,22 @@ def test_seller_late_rate_counts_an_order_once_per_shipping_state(make_raw):
     assert rows["MG"]["late_rate"] == 1.0 and rows[None]["late_rate"] is None
 
 
+def test_quarter_slicer_keeps_december_as_januarys_last_month(make_raw):
+    dec, jan = dt.datetime(2021, 12, 20), dt.datetime(2022, 1, 5)
+    raw = make_raw(
+        customers=[customer("c1")],
+        products=[product("p1")],
+        category_translation=TRANSLATION,
+        shop_orders=[order("o1", "c1", purchase=dec), order("o2", "c1", purchase=jan)],
+        order_items=[item("o1", 1, price="40.00"), item("o2", 1, price="50.00")],
+    )
+    rows = rp.category_growth_in_period(Star(raw), 2022, 1).collect()
+    assert [(r["year"], r["month"]) for r in rows] == [(2022, 1)]
+    row = rows[0]
+    assert (row["category"], row["total_revenue"], row["revenue_lm"]) == ("bed_bath_table", Decimal("50.00"), Decimal("40.00"))
+    assert abs(row["growth"] - 0.25) < 1e-12 and row["direction"] == "up"
+
+
 def test_approx_threshold_rank_is_within_bound(spark, data_root):
     from marketstar import jobs
 
