@@ -143,41 +143,41 @@ def month_over_month(
     """Revenue of each calendar month and of the calendar month before, per group.
 
     One row per group and calendar month in which the group has sales in that
-    month or the month before. Each month's aggregate is emitted twice, once
-    for itself and once shifted forward a month, and both are folded by one
-    grouping, so empty months after sales appear and NULL groups stay groups.
-    The shift is by calendar month, never to the previous month with sales.
-    Date filters in ``ctx`` select the reported months; last month's revenue
-    is read with only the non-date filters.
+    month or the month before. Each monthly aggregate is exploded into two
+    rows, one for its own month and one shifted forward a month, and both are
+    folded by one grouping: the fact is read and joined once, empty months
+    after sales appear and NULL groups stay groups. The shift is by calendar
+    month, never to the previous month with sales. Date filters in ``ctx``
+    select the reported months; the fact is cut before the first shuffle to
+    those months and the months just before them, and last month's revenue is
+    read with only the non-date filters.
     """
     rows = sales(star, ctx.drop_dates())
+    line_month = F.trunc("full_date", "month")
+    reported = ctx.date_predicate(line_month)
+    if reported is not None:
+        rows = rows.where(reported | ctx.date_predicate(F.add_months(line_month, 1)))
     if with_orders:
-        base = with_attributes(rows, star, by, how).withColumn("_month", F.trunc("full_date", "month"))
+        base = with_attributes(rows, star, by, how).withColumn("_month", line_month)
         monthly = base.groupBy(*by, "_month").agg(
             F.sum("price").alias("_rev"), F.count_distinct("order_id").alias("_orders")
         )
     else:
-        monthly = sum_by_attributes(
-            rows, star, by, how, extra={"_month": F.trunc("full_date", "month")}
-        ).withColumnRenamed("_sum", "_rev")
-    current = monthly.select(
-        *by,
-        "_month",
-        F.col("_rev").alias("_cur"),
-        F.lit(None).cast(REVENUE).alias("_lm"),
-        *([F.col("_orders")] if with_orders else []),
-    )
-    shifted = monthly.select(
-        *by,
-        F.add_months("_month", 1).alias("_month"),
-        F.lit(None).cast(REVENUE).alias("_cur"),
-        F.col("_rev").alias("_lm"),
-        *([F.lit(None).cast("bigint").alias("_orders")] if with_orders else []),
-    )
+        monthly = sum_by_attributes(rows, star, by, how, extra={"_month": line_month}).withColumnRenamed(
+            "_sum", "_rev"
+        )
+    no_revenue = F.lit(None).cast(REVENUE)
+    own = [F.col("_month").alias("_month"), F.col("_rev").cast(REVENUE).alias("_cur"), no_revenue.alias("_lm")]
+    shifted = [
+        F.add_months("_month", 1).alias("_month"), no_revenue.alias("_cur"), F.col("_rev").cast(REVENUE).alias("_lm")
+    ]
+    if with_orders:
+        own.append(F.col("_orders").alias("_orders"))
+        shifted.append(F.lit(None).cast("bigint").alias("_orders"))
+    both = monthly.select(*by, F.explode(F.array(F.struct(*own), F.struct(*shifted))).alias("_e")).select(*by, "_e.*")
     first, last = _calendar_months(star)
     folded = (
-        current.unionByName(shifted)
-        .groupBy(*by, "_month")
+        both.groupBy(*by, "_month")
         .agg(
             F.sum("_cur").cast(REVENUE).alias("total_revenue"),
             F.sum("_lm").cast(REVENUE).alias("revenue_lm"),
