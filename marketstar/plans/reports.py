@@ -398,25 +398,21 @@ def category_rank_by_state(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     """Within each state with sales, rank every category, unsold ones included.
 
     The output is by definition one row per (state, category). Instead of a
-    join without keys, each state row is expanded with the category
-    vocabulary, a scalar subquery over the product dimension whose size is
-    the number of category names (about a hundred), not the number of rows.
-    Sold pairs are then attached with an ordinary equi-join, null-safe on state.
+    join without keys, each state's sold categories are folded into a map
+    (at most one entry per category name, about a hundred) and the category
+    vocabulary, a scalar subquery over the product dimension, is expanded
+    against it; unsold categories find no entry and count as 0. The fact is
+    read once, and the rank window reuses the grouping's state partitioning.
     """
     by_pair = revenue_per(star, ["customer_state", "category"], ctx.drop("category"))
-    sold = by_pair.where(F.col("category").isNotNull())
     vocabulary = _all_categories(star).agg(F.collect_set("category")).scalar()
-    pairs = by_pair.select("customer_state").distinct().select(
-        "customer_state", F.explode(vocabulary).alias("category")
-    )
-    p, q = pairs.alias("p"), sold.alias("q")
-    joined = p.join(
-        q,
-        F.col("p.customer_state").eqNullSafe(F.col("q.customer_state")) & (F.col("p.category") == F.col("q.category")),
-        "left",
-    ).select(F.col("p.customer_state"), F.col("p.category"), F.col("q.total_revenue"))
+    sold = F.when(F.col("category").isNotNull(), F.struct("category", "total_revenue"))
+    per_state = by_pair.groupBy("customer_state").agg(F.map_from_entries(F.collect_list(sold)).alias("_sold"))
+    pairs = per_state.select("customer_state", "_sold", F.explode(vocabulary).alias("category")).select(
+        "customer_state", "category", F.try_element_at("_sold", F.col("category")).alias("total_revenue")
+    )
     order = Window.partitionBy("customer_state").orderBy(F.coalesce("total_revenue", F.lit(0)).desc())
-    return joined.select(
+    return pairs.select(
         "customer_state", "category", "total_revenue", F.rank().over(order).cast("int").alias("category_rank")
     )
 
