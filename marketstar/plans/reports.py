@@ -437,14 +437,27 @@ def top_state_by_category(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
 
 
 def top_category_leading_states(star: Star, ctx: FilterContext = EMPTY, n: int = 5) -> DataFrame:
-    top = top_categories(star, ctx, n)
-    leaders = top_state_by_category(star, ctx)
-    return top.join(leaders, "category", "left").select(
+    """The top ``n`` categories with the state that buys most of each and that state's share.
+
+    Both the category totals and the leading states come from one revenue
+    table per (category, state): a category's total is the sum over its
+    states (customers without a state included), and the leader is the
+    greatest (revenue, state name) among named states.
+    """
+    by_pair = revenue_per(star, ["category", "customer_state"], ctx).where(F.col("category").isNotNull())
+    named = F.col("customer_state").isNotNull()
+    per_category = by_pair.groupBy("category").agg(
+        F.sum("total_revenue").cast(REVENUE).alias("total_revenue"),
+        F.max(F.when(named, F.struct(F.col("total_revenue").alias("rev"), "customer_state"))).alias("_best"),
+    )
+    order = Window.orderBy(F.desc("total_revenue"), F.asc("category"))
+    ranked = per_category.select(F.row_number().over(order).alias("position"), "category", "total_revenue", "_best")
+    return ranked.where(F.col("position") <= n).select(
         "position",
         "category",
         "total_revenue",
-        "top_state",
-        ratio(F.col("state_revenue"), F.col("total_revenue")).alias("top_state_share"),
+        F.col("_best.customer_state").alias("top_state"),
+        ratio(F.col("_best.rev"), F.col("total_revenue")).alias("top_state_share"),
     )
 
 
