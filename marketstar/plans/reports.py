@@ -464,7 +464,8 @@ def top_category_leading_states(star: Star, ctx: FilterContext = EMPTY, n: int =
 def category_share(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     """Each category's share of the visible revenue (treemap); unknown products form the NULL group."""
     by_category = revenue_per(star, ["category"], ctx)
-    total = by_category.agg(F.sum("total_revenue")).scalar()
+    # The total is a window over the per-category rows (one per category), so the fact is read once.
+    total = F.sum("total_revenue").over(Window.partitionBy())
     return by_category.withColumn("share", ratio(F.col("total_revenue"), total))
 
 
@@ -544,8 +545,9 @@ def segment_summary(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     by_segment = rows.groupBy("customer_segment").agg(
         F.count_distinct("customer_id").alias("customers"), _orders(), _revenue()
     )
-    total = by_segment.agg(F.sum("total_revenue")).scalar()
-    out = by_segment.withColumn("contribution", ratio(F.col("total_revenue"), total))
+    out = by_segment.withColumn(
+        "contribution", ratio(F.col("total_revenue"), F.sum("total_revenue").over(Window.partitionBy()))
+    )
     if "customer_segment" in ctx.values:
         out = out.where(F.col("customer_segment").isin(list(ctx.values["customer_segment"])))
     return out
