@@ -157,6 +157,10 @@ def month_over_month(
     reported = ctx.date_predicate(line_month)
     if reported is not None:
         rows = rows.where(reported | ctx.date_predicate(F.add_months(line_month, 1)))
+        for start, end in ctx.ranges:
+            # The same cut as plain date bounds, which reach the scan of a date-sorted fact and skip its files.
+            lower, upper = shift_months(start, -1), shift_months(end - dt.timedelta(days=1), 1)
+            rows = rows.where((F.col("full_date") >= F.lit(lower)) & (F.col("full_date") < F.lit(upper)))
     if with_orders:
         base = with_attributes(rows, star, by, how).withColumn("_month", line_month)
         monthly = base.groupBy(*by, "_month").agg(
