@@ -1,8 +1,8 @@
 """Load the raw tables: parse with the declared schemas, check, and replace the stored copies that pass.
 
-Each table is first written once as a new, not yet current, typed version;
-parsing every column there is what makes a malformed value fail that table
-(and only that table). The checks then run on the typed copies, all nine in
+Each table is first written once as a new, not yet current, typed version
+(the nine writes run as concurrent jobs); parsing every column there is what
+makes a malformed value fail that table (and only that table). The checks then run on the typed copies, all nine in
 one job of grouped aggregations and anti joins, and only tables whose checks
 are all zero become current. A failed table keeps its previous stored copy,
 and a rerun writes fresh versions, so a stop at any point leaves the stored
@@ -12,6 +12,7 @@ tables as they were or as a complete new load.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,10 +99,13 @@ def load_raw_tables(
     staged: dict[str, DataFrame] = {}
     versions: dict[str, str] = {}
     failed: list[str] = []
+    sources = {name: read_raw_table(spark, tables_dir, name, fmt) for name in RAW_TABLES}
+    # The nine writes run as concurrent Spark jobs; each table's outcome is its own.
+    with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+        writes = {name: pool.submit(store.write_version, sources[name], root, name) for name in RAW_TABLES}
     for name in RAW_TABLES:
-        source = read_raw_table(spark, tables_dir, name, fmt)
         try:
-            versions[name] = store.write_version(source, root, name)
+            versions[name] = writes[name].result()
         except Exception as error:  # the table's own parse failure; the others go on
             log.warning("raw table %s failed to load: %s", name, error)
             failed.append(name)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +158,9 @@ def replace_tables(
     spark = next(iter(frames.values())).sparkSession
     version = f"v-{uuid.uuid4().hex}"
     base = f"{root.rstrip('/')}/{name}/{version}"
-    for table, df in frames.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        table, df = item
         options = (layout or {}).get(table, {})
         out = df
         if options.get("repartition_by_range"):
@@ -165,6 +168,11 @@ def replace_tables(
         if options.get("sort_within"):
             out = out.sortWithinPartitions(*options["sort_within"])
         out.write.mode("errorifexists").parquet(f"{base}/{table}")
+
+    # One Spark job per table, submitted together: small tables fill the slots
+    # a large one leaves idle. Any failure is raised before the pointer moves.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        list(pool.map(write, frames.items()))
     _write_text(spark, f"{root.rstrip('/')}/{name}/{_POINTER}", version)
     return base
 
