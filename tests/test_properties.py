@@ -108,3 +108,14 @@ def test_january_sees_december_under_a_year_slicer(make_raw):
     january = [r for r in rows if (r["year"], r["month"]) == (2022, 1)]
     assert len(january) == 1 and january[0]["revenue_lm"] == Decimal("10.00")
     assert all(r["year"] == 2022 for r in rows)
+
+
+@SETTINGS
+@given(orders_strategy, st.sampled_from([(2021, 4), (2022, 1), (2022, 2), (2022, 4), (2023, 1)]))
+def test_a_quarter_slicer_only_selects_months_of_the_growth_table(make_raw, orders, period):
+    star = Star(build(make_raw, orders))
+    year, quarter = period
+    months = {3 * (quarter - 1) + k for k in (1, 2, 3)}
+    whole = [r for r in rp.category_growth(star).collect() if r["year"] == year and r["month"] in months]
+    sliced = rp.category_growth_in_period(star, year, quarter).collect()
+    assert sorted(map(repr, sliced)) == sorted(map(repr, whole))
