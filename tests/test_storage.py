@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from marketstar.operators import load, refresh
@@ -122,3 +123,15 @@ def test_raw_tables_read_with_declared_schemas(spark, data_root):
     raw = read_raw_tables(spark, f"{data_root}/sf0.001")
     for name, df in raw.items():
         assert df.schema == RAW_SCHEMAS[name]
+
+
+def test_a_failed_table_in_a_set_leaves_the_previous_set_current(spark, tmp_path):
+    root = str(tmp_path / "sets")
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    first = store.replace_tables({"left": good, "right": good}, root, "pair")
+    # The division raises at run time under ANSI mode, so one of the concurrent writes fails.
+    broken = good.select("k", (F.col("k") / F.lit(0)).alias("v"))
+    with pytest.raises(Exception):
+        store.replace_tables({"left": good, "right": broken}, root, "pair")
+    assert store.current_version(spark, root, "pair") == first
+    assert sorted(store.read_tables(spark, root, "pair", ("left", "right"))["right"].collect()) == sorted(good.collect())
