@@ -7,10 +7,10 @@ its whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import bpe, licenses, quality_rules
+from marketstar.llm import bpe, licenses, personal_data, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,33 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, scored by a model learned from the labels of documents not held out."""
+    documents = _table(spark, tables_dir, "documents")
+    scores = toxicity.score_documents(documents, toxicity.fit(documents, _table(spark, tables_dir, "labels")))
+    return scores.select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the pattern matches, and all spans found."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("patterns", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.PATTERN_KINDS],
+        F.sha2(listed("patterns"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
