@@ -126,12 +126,13 @@ def _search(documents: DataFrame, items: pa.Table, percent: int) -> DataFrame:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 75) -> DataFrame:
     """(doc_id, item_id, containment) for each item of which a document holds at least `percent` of the shingles.
 
-    Shingles are five words, A-Z lower-cased; an item with fewer words is found
+    Shingles are five lower-cased words; an item with fewer words is found
     only in a text of exactly these words. Null, empty and blank texts match
     nothing. Repeated rows on either side give repeated pairs. Other columns are
     dropped. Items beyond a fixed number are searched for in further passes.
     """
-    documents, benchmark = documents.select("doc_id", "text"), benchmark.select("item_id", "text")
+    documents = documents.select("doc_id", F.lower("text").alias("text"))
+    benchmark = benchmark.select("item_id", F.lower("text").alias("text"))
     passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     found = [_search(documents, benchmark.where(part == i).toArrow(), percent) for i in range(passes)]

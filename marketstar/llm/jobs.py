@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import bpe, decontaminate, jaccard_join, licenses, personal_data, quality_rules, toxicity
+from marketstar.llm import (
+    bpe,
+    decontaminate,
+    html_text,
+    jaccard_join,
+    licenses,
+    personal_data,
+    quality_rules,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
+from marketstar.llm.scratch import Scratch
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +88,34 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontaminate.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages that stand earlier, and a digest of the rest."""
+    found = suffix_dedup.remove_repeated(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to a web archive, look all of them up in its index and read their records back.
+
+    The archive is a new folder within ``spark.checkpoint.dir``.
+    """
+    pages = _table(spark, tables_dir, "pages")
+    with Scratch(spark) as scratch:
+        folder = f"{scratch.folder}/archive"
+        index = warc.build_index(warc.write_archives(pages, folder), folder)
+        found = warc.find_captures(pages, index, folder)
+        records = warc.read_records(found, folder, with_payload=False)
+        return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").checkpoint()

@@ -343,3 +343,29 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *columns], ["doc_id", "patterns", "spans"])
 
     return documents.select("doc_id", "text").mapInArrow(find, f"doc_id long, patterns {SPANS}, spans {SPANS}")
+
+
+def redact(text: str, spans: list[Span]) -> str:
+    """The text with each span replaced by its kind, such as ``[EMAIL]``; spans that overlap become one."""
+    parts, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s.start, -s.end)):
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
+def redact_documents(documents: DataFrame) -> DataFrame:
+    """The documents with personal data replaced in ``text``; all columns and rows stay, null texts too."""
+    weights, adjacent = dict((field := train_field()).weights), field.adjacent
+    at = documents.columns.index("text")
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = SpanField()
+        own.weights, own.adjacent = weights, adjacent
+        for batch in batches:
+            old = batch.column(at)
+            new = [t and redact(t, find_spans(t, own)[1]) for t in (x.as_py() for x in old)]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(new, old.type))
+
+    return documents.mapInArrow(replace, documents.schema)

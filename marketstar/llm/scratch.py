@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -37,6 +38,14 @@ class Scratch:
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def release(self) -> None:
+        """Let Spark remove the shuffle files of finished steps, which it does once their plans are garbage.
+
+        Between two steps that each shuffle much, this halves the disk needed.
+        """
+        gc.collect()
+        self.spark._jvm.System.gc()
+
     def __enter__(self) -> Scratch:
         return self
 

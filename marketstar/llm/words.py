@@ -52,6 +52,11 @@ def _is_space() -> np.ndarray:
     return table
 
 
+def polynomial_powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least `length` powers of a fixed odd number, and as many of its inverse, modulo 2**64."""
+    return _powers(1 << max(20, length.bit_length()))
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
@@ -104,7 +109,7 @@ class Slice:
         self.starts, self.stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.starts, offsets)
         self.text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(self.first))
-        powers, self._inverse = _powers(1 << max(20, int(len(raw)).bit_length()))
+        powers, self._inverse = polynomial_powers(len(raw))
         self._sums = np.zeros(len(raw) + 1, dtype=np.uint64)
         np.cumsum(_byte_values()[raw] * powers[: len(raw)], out=self._sums[1:])
 
