@@ -149,4 +149,7 @@ def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     own = documents.columns
     measured = text_measures(documents.select(F.struct(*own).alias("_document"), "text"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measured.where(~failed & compile_rules(rules)).select("_document.*")
+    # A filter would be pushed below the projections and compute their arrays anew for every array element.
+    # The row number, which Spark can't move, keeps it above them.
+    judged = measured.select("_document", (~failed & compile_rules(rules)).alias("_kept"), F.monotonically_increasing_id().alias("_row"))
+    return judged.where("_kept and _row >= 0").select("_document.*")
