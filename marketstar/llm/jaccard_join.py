@@ -215,7 +215,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         most = counts.groupBy("shingle").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "shingle")
         frequent = [tuple(row) for row in most.limit(FREQUENT).collect()]
 
-        by_key = "partition by key order by n, doc_id rows between unbounded preceding and unbounded following"
+        # One head for many lists means few different comparisons; under a subset key it must be of the smaller size.
+        by_key = "partition by key order by if(least = 0, 0, n), doc_id rows between unbounded preceding and unbounded following"
         met = _keys(documents, frequent, boundary).selectExpr(
             "doc_id", "least", f"first(struct(n, doc_id)) over ({by_key}) as head"
         )
