@@ -14,6 +14,7 @@ pairs, as the Jaccard distance obeys the triangle inequality.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -32,6 +33,8 @@ WIDTH = 5
 FREQUENT = 200_000
 #: Largest set that may be enumerated; the cost decides below it.
 MOST_ENUMERATED = 16
+#: Pairs are compared in so many waves, as each pair's sets are shuffled; only one wave's are on disk at a time.
+WAVES = 4
 
 
 def needed_overlap(a: int, b: int) -> int:
@@ -189,8 +192,15 @@ def _compare(pairs: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFr
     x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    compared = pairs.join(x, "a").join(y, "b").select("a", "b", (F.size("x") + F.size("y")).alias("sum"), both.alias("both"))
-    return compared.select("a", "b", (1 - F.col("both") / (F.col("sum") - F.col("both"))).alias("distance"), (7 * F.col("both") >= 3 * F.col("sum")).alias("linked"))
+    waves = []
+    for wave in range(WAVES):
+        part = pairs.where(F.pmod(F.xxhash64("b"), F.lit(WAVES)) == wave).join(x, "a").join(y, "b")
+        part = part.select("a", "b", (F.size("x") + F.size("y")).alias("sum"), both.alias("both"))
+        distance = 1 - F.col("both") / (F.col("sum") - F.col("both"))
+        linked = 7 * F.col("both") >= 3 * F.col("sum")
+        waves.append(scratch.keep(part.select("a", "b", distance.alias("distance"), linked.alias("linked"))))
+        scratch.release()
+    return reduce(DataFrame.union, waves)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -227,7 +237,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         met = met.join(class_of.withColumnRenamed("doc_id", "head"), "head").select("a", F.col("class").alias("b"), "sure")
         met = scratch.keep(met.where("a <> b").distinct())
 
-        compared = scratch.keep(_compare(met.where("not sure").select("a", "b").distinct(), documents, scratch))
+        scratch.release()
+        compared = _compare(met.where("not sure").select("a", "b").distinct(), documents, scratch)
         links = compared.where("linked").select("a", "b").union(met.where("sure").select("a", "b"))
         parts = scratch.keep(connect(links, scratch))
         # Members of a list that its head didn't join up: compare those whose distances to the head allow a link.
