@@ -110,7 +110,7 @@ class TreeBuilder(HTMLParser):
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Marked sections such as CDATA are comments in HTML and end at the next ``>``."""
-        return self.rawdata.find(">", i) + 1 or -1
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
 
 class _Layout:
