@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketstar.operators import checks, load, refresh, star as st
 from marketstar.operators.quantile import approx_quantile
 from marketstar.plans import dashboards as db, reports as rp
-from marketstar.plans.context import SP_ROLE
+from marketstar.plans.context import SP_ROLE, Role
 from marketstar.sources.raw import read_raw_tables
 from marketstar.streaming import live_kpis
 
@@ -319,18 +319,23 @@ def late_order_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboard pages
 
 
-def executive_dashboard(spark: SparkSession, tables_dir: str, year: int = 2022, quarter: int = 4,
-                        role: str | None = "regional_sp") -> DataFrame:
-    """Executive page for one quarter, as the SP regional role sees it, stacked long."""
-    roles = {SP_ROLE.name: SP_ROLE}
-    visuals = db.executive_page(_star(spark, tables_dir), year, quarter, roles[role] if role else None)
-    return db.stack_page("executive", visuals)
+def executive_dashboard(
+    spark: SparkSession, tables_dir: str, year: int | None = None, quarter: int | None = None, role: Role | None = None
+) -> DataFrame:
+    """Executive page, one row per visual, key and measure; everything unless a period or role is given."""
+    return db.executive_page(_star(spark, tables_dir), year, quarter, role)
 
 
-def sales_dashboard(spark: SparkSession, tables_dir: str, year: int = 2022, quarter: int | None = None,
-                    category: str | None = None) -> DataFrame:
-    """Sales page for one year (drill-through into the top category by default), stacked long."""
-    return db.stack_page("sales", db.sales_page(_star(spark, tables_dir), year, quarter, category))
+def sales_dashboard(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int | None = None,
+    month: int | None = None,
+    category: str | None = None,
+    role: Role | None = None,
+) -> DataFrame:
+    """Sales page, one row per visual, key and measure; drills into the top category by default."""
+    return db.sales_page(_star(spark, tables_dir), year, month, category, role)
 
 
 def operations_dashboard(spark: SparkSession, tables_dir: str, year: int | None = None,

@@ -23,7 +23,7 @@ from typing import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.functions.dates import quarter_bounds
+from marketstar.functions.dates import quarter_bounds, shift_months
 from marketstar.operators.star import Star
 
 # Attribute → the dimension that owns it (with the fact key), or the fact itself.
@@ -92,6 +92,11 @@ class FilterContext:
             start, end = quarter_bounds(year, quarter)
         return FilterContext(self.values, self.ranges + ((start, end),))
 
+    def with_month(self, year: int, month: int) -> "FilterContext":
+        """Select one calendar month as a date range on the fact."""
+        start = dt.date(year, month, 1)
+        return FilterContext(self.values, self.ranges + ((start, shift_months(start, 1)),))
+
     def has_dates(self) -> bool:
         return bool(self.ranges) or any(k in DATE_ATTRIBUTES for k in self.values)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -25,49 +25,79 @@ def _period(ctx: FilterContext, year: int | None, quarter: int | None) -> Filter
     return ctx if year is None else ctx.with_period(year, quarter)
 
 
+def _stack(
+    visual: str, df: DataFrame, measures: list[str], member: str | None = None, labels: dict[str, str] | None = None
+) -> DataFrame:
+    """One row per table row and measure, under the keys member, year and month (NULL where a visual has none)."""
+
+    def key(name: str | None, kind: str) -> Column:
+        return (F.col(name) if name in df.columns else F.lit(None)).cast(kind)
+
+    cells = [
+        F.struct(
+            F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"), key((labels or {}).get(m), "string").alias("label")
+        )
+        for m in measures
+    ]
+    return df.select(
+        F.lit(visual).alias("visual"),
+        key(member, "string").alias("member"),
+        key("year", "int").alias("year"),
+        key("month", "int").alias("month"),
+        F.inline(F.array(*cells)),
+    )
+
+
 def executive_page(
     star: Star,
     year: int | None = None,
     quarter: int | None = None,
     role: Role | None = None,
     ctx: FilterContext = EMPTY,
-) -> dict[str, DataFrame]:
-    """Cards with growth, monthly trend and revenue by state under a year-quarter slicer.
+) -> DataFrame:
+    """Cards with growth, monthly trend and revenue by state, under a year-quarter slicer and a role.
 
-    The role restricts the star first, so no visual can see past it; the
-    slicer's own node table ignores the period (it lists every node).
+    The role restricts the star first, so no visual can see past it.
     """
     seen = star if role is None else restrict(star, role)
     sliced = _period(ctx, year, quarter)
-    cards = (
-        rp.kpi_summary(seen, sliced)
-        if year is None
-        else rp.period_kpi_summary(seen, *sliced.ranges[-1], ctx)
-    )
-    return {
-        "cards": cards,
-        "monthly_trend": rp.monthly_revenue_trend(seen, sliced),
-        "revenue_by_state": rp.revenue_by_state(seen, sliced),
-        "period_slicer": rp.period_hierarchy(seen, ctx),
-    }
+    cards = rp.kpi_summary(seen, ctx) if year is None else rp.period_kpi_summary(seen, *sliced.ranges[-1], ctx)
+    visuals = [
+        _stack("cards", cards, ["total_revenue", "total_orders", "aov", "growth"]),
+        _stack("monthly_trend", rp.monthly_revenue_trend(seen, sliced), ["total_revenue"]),
+        _stack("revenue_by_state", rp.revenue_by_state(seen, sliced), ["total_revenue"], "customer_state"),
+    ]
+    return reduce(DataFrame.unionByName, visuals).drop("label")
 
 
 def sales_page(
     star: Star,
     year: int | None = None,
-    quarter: int | None = None,
+    month: int | None = None,
     category: str | None = None,
+    role: Role | None = None,
     ctx: FilterContext = EMPTY,
-) -> dict[str, DataFrame]:
-    """Top categories, the growth table, the treemap, tooltip trends and a product drill-through."""
-    sliced = _period(ctx, year, quarter)
-    return {
-        "top_categories": rp.top_categories(star, sliced),
-        "category_growth": rp.category_growth(star, sliced),
-        "category_treemap": rp.category_share(star, sliced),
-        "category_tooltip_trend": rp.category_monthly_trend(star, ctx),
-        "product_drill_through": rp.product_drill_through(star, category, sliced),
-    }
+) -> DataFrame:
+    """Top categories, growth table, treemap with leading states, tooltip trends and a product drill-through.
+
+    Sliced by a year or one month of it. Without a category, the drill-through shows the page's top one.
+    """
+    seen = star if role is None else restrict(star, role)
+    sliced = _period(ctx, year, None) if month is None else ctx.with_month(year, month)
+    growth = ["total_revenue", "revenue_lm", "growth"]
+    products = ["total_revenue", "total_orders", "item_count"]
+    visuals = [
+        _stack("top_categories", rp.top_categories(seen, sliced), ["total_revenue"], "category"),
+        _stack("category_growth", rp.category_growth(seen, sliced), growth, "category", {"growth": "direction"}),
+        _stack("category_share", rp.category_share(seen, sliced), ["total_revenue", "share"], "category"),
+        _stack(
+            "top_state_by_category", rp.top_state_by_category(seen, sliced), ["state_revenue"], "category",
+            {"state_revenue": "top_state"},
+        ),
+        _stack("category_monthly_trend", rp.category_monthly_trend(seen, sliced), ["total_revenue"], "category"),
+        _stack("product_drill_through", rp.product_drill_through(seen, category, sliced), products, "product_id"),
+    ]
+    return reduce(DataFrame.unionByName, visuals)
 
 
 def operations_page(

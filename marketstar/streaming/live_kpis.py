@@ -96,6 +96,10 @@ def live_figures(folded: DataFrame) -> DataFrame:
     )
 
 
+#: By default the file source ignores files a week older than the newest; late ones must count here.
+NO_AGE_LIMIT = "36500d"
+
+
 def _batch_writer(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         fold_deltas(batch).coalesce(1).write.mode("overwrite").parquet(f"{root}/deltas/batch_id={batch_id}")
@@ -127,21 +131,23 @@ def run_live_kpis(
     items_path: str,
     root: str,
     *,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
     available_now: bool = True,
     status: str = DELIVERED,
 ):
     """Start (or resume) the stream; with ``available_now`` it stops when caught up."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider"):
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     orders = (
         spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", NO_AGE_LIMIT)
         .parquet(stream_path(spark, orders_path))
     )
     items = (
         spark.readStream.schema(RAW_SCHEMAS["order_items"])
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", NO_AGE_LIMIT)
         .parquet(stream_path(spark, items_path))
     )
     writer = (

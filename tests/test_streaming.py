@@ -101,3 +101,17 @@ def test_resume_after_stop_and_replayed_batch(spark, tmp_path):
             os.remove(os.path.join(commits, name))
     run(spark, orders_dir, items_dir, root)
     assert not diff(figures(spark, root), want)
+
+
+def test_a_file_older_than_the_newest_still_counts(spark, tmp_path):
+    orders_dir, items_dir, root = (str(tmp_path / n) for n in ("orders", "items", "state"))
+    os.makedirs(orders_dir)
+    os.makedirs(items_dir)
+    orders_file(orders_dir, "a.parquet", [order("o1", "delivered", 1)])
+    items_file(items_dir, "a.parquet", [line("o1", 1, "10.00")])
+    run(spark, orders_dir, items_dir, root)
+    items_file(items_dir, "late.parquet", [line("o1", 2, "5.00")])
+    ten_days_ago = dt.datetime.now().timestamp() - 10 * 86400
+    os.utime(os.path.join(items_dir, "late.parquet"), (ten_days_ago, ten_days_ago))
+    run(spark, orders_dir, items_dir, root)
+    assert figures(spark, root)[0]["total_revenue"] == Decimal("15.00")
