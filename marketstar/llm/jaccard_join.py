@@ -9,12 +9,15 @@ enumerating begins to cost more than scanning, given the sizes in the corpus.
 A list of many near copies is not expanded into pairs: each member is compared
 with the list's first one, and the distances found that way rule out most other
 pairs, as the Jaccard distance obeys the triangle inequality.
+
+Every set has a parity sketch, about a twentieth of its size. Two sketches prove
+a least distance between their sets, so that whole sets are only fetched and
+compared where a link is still possible.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -33,8 +36,8 @@ WIDTH = 5
 FREQUENT = 200_000
 #: Largest set that may be enumerated; the cost decides below it.
 MOST_ENUMERATED = 16
-#: Pairs are compared in so many waves, as each pair's sets are shuffled; only one wave's are on disk at a time.
-WAVES = 4
+#: Distances up to this one link; the margin covers rounding, as whole sets decide.
+LINKED = 0.25 + 1e-9
 
 
 def needed_overlap(a: int, b: int) -> int:
@@ -92,14 +95,45 @@ def _set_ids(shingles: np.ndarray, first: np.ndarray) -> list[bytes]:
     return [content[i : i + 16] for i in range(0, len(content), 16)]
 
 
+def parity_sketches(shingles: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """For each set, whether an odd number of its shingles fall on each of 2 to 4 bits a shingle.
+
+    The number of bits is a power of two, so that a sketch folds to the length of a shorter one.
+    """
+    sizes = np.diff(first)
+    lengths = np.maximum(64, 2 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.cumsum(lengths)
+    within = (shingles & np.repeat(lengths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(within + np.repeat(ends - lengths, sizes), minlength=int(lengths.sum())) & 1
+    packed = np.packbits(odd.astype(np.uint8)).tobytes()
+    return [packed[(end - length) // 8 : end // 8] for end, length in zip(ends.tolist(), lengths.tolist())]
+
+
+def least_distance(n: int, m: int, x: bytes, y: bytes) -> float:
+    """A lower bound of the Jaccard distance of two sets, from their sizes and sketches.
+
+    Each bit in which the sketches differ takes a shingle that only one of the sets has.
+    """
+    short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    differing = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short
+    apart = max(int(np.bitwise_count(differing).sum()), abs(n - m))
+    return 2 * apart / (n + m + apart)
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests = [], []
+        sizes, digests, sketches = [], [], []
         for _, shingles, first in shingle_sets(batch.column(1)):
             sizes.append(np.diff(first))
             digests += _set_ids(shingles, first)
-        columns = [pa.array(np.concatenate(sizes or [np.zeros(0, np.int64)])), pa.array(digests, pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *columns], ["doc_id", "n", "digest"])
+            sketches += parity_sketches(shingles, first)
+        columns = [
+            batch.column(0).cast(pa.int64()),
+            pa.array(np.concatenate(sizes or [np.zeros(0, np.int64)])),
+            pa.array(digests, pa.binary()),
+            pa.array(sketches, pa.binary()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "digest", "sketch"])
 
 
 def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,22 +219,33 @@ def _as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _compare(pairs: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame:
-    """(a, b, distance) for pairs of documents, from their whole sets."""
-    ids = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+def _least_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        least = [least_distance(*row) for row in zip(*(column.to_pylist() for column in batch.columns[2:]))]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(least, pa.float64())], ["a", "b", "least"])
+
+
+def _compare(pairs: DataFrame, profile: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """(a, b, least, most, linked) for pairs of documents: bounds of their distance, exact ones where they may link."""
+    x = profile.select(F.col("doc_id").alias("a"), F.col("n").alias("n"), F.col("sketch").alias("x"))
+    y = profile.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("y"))
+    sketched = pairs.join(x, "a").join(y, "b").where("n > 0 and m > 0").select("a", "b", "n", "m", "x", "y")
+    rough = scratch.keep(sketched.mapInArrow(_least_distances, "a long, b long, least double"))
+    near = scratch.keep(rough.where(F.col("least") <= LINKED).select("a", "b").distinct())
+
+    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = scratch.keep(documents.join(ids, "doc_id", "left_semi").mapInArrow(_as_sets, "doc_id long, shingles array<long>"))
+    scratch.release()
     x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    waves = []
-    for wave in range(WAVES):
-        part = pairs.where(F.pmod(F.xxhash64("b"), F.lit(WAVES)) == wave).join(x, "a").join(y, "b")
-        part = part.select("a", "b", (F.size("x") + F.size("y")).alias("sum"), both.alias("both"))
-        distance = 1 - F.col("both") / (F.col("sum") - F.col("both"))
-        linked = 7 * F.col("both") >= 3 * F.col("sum")
-        waves.append(scratch.keep(part.select("a", "b", distance.alias("distance"), linked.alias("linked"))))
-        scratch.release()
-    return reduce(DataFrame.union, waves)
+    whole = near.join(x, "a").join(y, "b").select(
+        "a", "b", (F.size("x") + F.size("y")).alias("sum"), F.size(F.array_intersect("x", "y")).alias("both")
+    )
+    distance = 1 - F.col("both") / (F.col("sum") - F.col("both"))
+    exact = scratch.keep(whole.select("a", "b", distance.alias("least"), (7 * F.col("both") >= 3 * F.col("sum")).alias("linked")))
+    scratch.release()
+    far = rough.where(F.col("least") > LINKED).select("a", "b", "least", F.lit(1.0).alias("most"), F.lit(False).alias("linked"))
+    return far.union(exact.select("a", "b", "least", F.col("least").alias("most"), "linked"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -215,7 +260,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     with Scratch(spark) as scratch:
-        profile = scratch.keep(documents.mapInArrow(_profile, "doc_id long, n long, digest binary"))
+        profile = scratch.keep(documents.mapInArrow(_profile, "doc_id long, n long, digest binary, sketch binary"))
         # Equal sets are one class, spoken for by the smallest doc_id.
         classes = profile.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("class"), F.first("n").alias("n"))
         members = scratch.keep(profile.join(classes.drop("n"), "digest", "left").select("doc_id", "n", "class"))
@@ -238,20 +283,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         met = scratch.keep(met.where("a <> b").distinct())
 
         scratch.release()
-        compared = _compare(met.where("not sure").select("a", "b").distinct(), documents, scratch)
+        compared = _compare(met.where("not sure").select("a", "b").distinct(), profile, documents, scratch)
         links = compared.where("linked").select("a", "b").union(met.where("sure").select("a", "b"))
         parts = scratch.keep(connect(links, scratch))
         # Members of a list that its head didn't join up: compare those whose distances to the head allow a link.
         sized = compared.join(classes.select(F.col("class").alias("a"), "n"), "a")
         sized = sized.join(parts.withColumnRenamed("node", "a"), "a", "left")
-        sized = scratch.keep(sized.select("a", "b", "distance", "n", F.coalesce("component", "a").alias("part")).distinct())
+        sized = scratch.keep(sized.select("a", "b", "least", "most", "n", F.coalesce("component", "a").alias("part")).distinct())
         x, y = sized.alias("x"), sized.alias("y")
         possible = F.expr(
-            "x.b = y.b and x.a < y.a and x.part <> y.part and abs(x.distance - y.distance) <= 0.25 + 1e-9"
+            "x.b = y.b and x.a < y.a and x.part <> y.part"
+            f" and x.least - y.most <= {LINKED} and y.least - x.most <= {LINKED}"
             " and 4 * x.n >= 3 * y.n and 4 * y.n >= 3 * x.n"
         )
         open_pairs = scratch.keep(x.join(y, possible).select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct())
-        more = _compare(open_pairs, documents, scratch).where("linked").select("a", "b")
+        more = _compare(open_pairs, profile, documents, scratch).where("linked").select("a", "b")
         parts = connect(links.union(more), scratch)
         found = members.join(parts.withColumnRenamed("node", "class"), "class", "left").select(
             "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class", "doc_id").alias("component_id")
