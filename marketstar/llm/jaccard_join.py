@@ -276,25 +276,30 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             "doc_id", "least", f"first(struct(n, doc_id)) over ({by_key}) as head"
         )
         met = met.where("doc_id <> head.doc_id and (least = 0 or head.n = least)")
-        met = met.select("doc_id", F.col("head.doc_id").alias("head"), (F.col("least") > 0).alias("sure")).distinct()
+        met = met.groupBy("doc_id", F.col("head.doc_id").alias("head")).agg(
+            F.count_if(F.col("least") == 0).alias("lists"), (F.max("least") > 0).alias("sure")
+        )
         class_of = members.where("class is not null").select("doc_id", "class")
-        met = met.join(class_of, "doc_id").select(F.col("class").alias("a"), "head", "sure")
-        met = met.join(class_of.withColumnRenamed("doc_id", "head"), "head").select("a", F.col("class").alias("b"), "sure")
-        met = scratch.keep(met.where("a <> b").distinct())
+        met = met.join(class_of, "doc_id").withColumnRenamed("class", "a")
+        met = met.join(class_of.select(F.col("doc_id").alias("head"), F.col("class").alias("b")), "head")
+        met = scratch.keep(met.where("a <> b").select("doc_id", "a", "b", "lists", "sure"))
 
         scratch.release()
-        compared = _compare(met.where("not sure").select("a", "b").distinct(), profile, documents, scratch)
+        compared = _compare(met.where("lists > 0").select("a", "b").distinct(), profile, documents, scratch)
         links = compared.where("linked").select("a", "b").union(met.where("sure").select("a", "b"))
         parts = scratch.keep(connect(links, scratch))
-        # Members of a list that its head didn't join up: compare those whose distances to the head allow a link.
-        sized = compared.join(classes.select(F.col("class").alias("a"), "n"), "a")
+        # Members of a list that its head didn't join up: compare those whose distances to the head allow a link, and
+        # that stand behind others' heads in as many lists as two linked sets of their sizes share.
+        behind = met.groupBy("doc_id", "a").agg(F.sum("lists").alias("lists")).groupBy("a").agg(F.max("lists").alias("lists"))
+        sized = compared.join(classes.select(F.col("class").alias("a"), "n"), "a").join(behind, "a")
         sized = sized.join(parts.withColumnRenamed("node", "a"), "a", "left")
-        sized = scratch.keep(sized.select("a", "b", "least", "most", "n", F.coalesce("component", "a").alias("part")).distinct())
+        sized = scratch.keep(sized.select("a", "b", "least", "most", "n", "lists", F.coalesce("component", "a").alias("part")).distinct())
         x, y = sized.alias("x"), sized.alias("y")
         possible = F.expr(
             "x.b = y.b and x.a < y.a and x.part <> y.part"
             f" and x.least - y.most <= {LINKED} and y.least - x.most <= {LINKED}"
             " and 4 * x.n >= 3 * y.n and 4 * y.n >= 3 * x.n"
+            " and least(x.lists, y.lists) >= (3 * (x.n + y.n) + 6) div 7 - (3 * greatest(x.n, y.n) + 3) div 4 + 1"
         )
         open_pairs = scratch.keep(x.join(y, possible).select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct())
         more = _compare(open_pairs, profile, documents, scratch).where("linked").select("a", "b")
