@@ -37,6 +37,8 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
+#: What may stand in a head; any other tag or text ends it, as its end tag and the body's tag may be left out.
+IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframes script style template".split())
 _CLOSES_P = SPACED | {"div", "section", "article", "header", "footer", "main", "nav", "aside", "address", "li", "dd", "dt"}
 _P_BARRIERS = {"td", "th", "table", "button", "li", "dd", "dt"}
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -83,9 +85,15 @@ class TreeBuilder(HTMLParser):
                 # Ending one may uncover another, such as the row around a cell.
                 return self._end_implied(ends, barriers)
 
+    def _end_head(self) -> None:
+        if self._open[-1].tag == "head":
+            self._close(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in _CLOSES_P:
             self._end_implied({"p"}, _P_BARRIERS)
         if tag in IMPLIED_ENDS:
@@ -106,6 +114,8 @@ class TreeBuilder(HTMLParser):
                     return self._close(depth)
 
     def handle_data(self, data: str) -> None:
+        if _BLANKS.sub("", data):
+            self._end_head()
         self._open[-1].children.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
