@@ -16,7 +16,21 @@ from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = frozenset(
-    "head title script style template noscript iframe object svg math canvas audio video select datalist".split()
+    "head title script style template noscript iframe object canvas audio video select datalist".split()
+)
+#: Further elements that aren't shown within drawings (svg) and formulas (math).
+FOREIGN_INVISIBLE = frozenset(
+    "desc metadata defs symbol clippath mask pattern marker lineargradient radialgradient filter "
+    "annotation annotation-xml mphantom".split()
+)
+#: Parts of drawings and formulas that stand apart from what is next to them.
+APART = frozenset("text foreignobject mtr mlabeledtr mtd".split())
+#: Within these parts of drawings and formulas the rules of HTML hold again.
+HTML_INSIDE = {"svg": frozenset("foreignobject desc title".split()), "math": frozenset("mi mo mn ms mtext".split())}
+#: Tags that end a drawing or formula left open.
+ENDS_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
 )
 #: Blocks set apart by an empty line, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure form fieldset hr".split())
@@ -42,23 +56,41 @@ IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframe
 _CLOSES_P = SPACED | {"div", "section", "article", "header", "footer", "main", "nav", "aside", "address", "li", "dd", "dt"}
 _P_BARRIERS = {"td", "th", "table", "button", "li", "dd", "dt"}
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HIDDEN_DRAWING = {("display", "none"), ("visibility", "hidden")}
 _BLANKS = re.compile(r"[ \t\n\f\r]+")
 
 
 class Element:
-    """An element and its content: texts and further elements."""
+    """An element and its content: texts and further elements.
+
+    ``language`` is html, svg or math, and ``inner`` that of the elements within.
+    """
 
-    __slots__ = ("tag", "hidden", "start", "children")
+    __slots__ = ("tag", "language", "inner", "hidden", "apart", "start", "children")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def __init__(self, tag: str, attributes: dict[str, str | None], language: str = "html") -> None:
         self.tag = tag
+        self.language = self.inner = tag if tag in HTML_INSIDE else language
         self.hidden = (
             tag in INVISIBLE or "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         )
+        self.apart = False
+        if self.language != "html":
+            self._place_foreign(attributes)
         start = attributes.get("start") or ""
         self.start = int(start) if tag == "ol" and re.fullmatch("[0-9]{1,9}", start) else 1
         self.children: list[Element | str] = []
 
+    def _place_foreign(self, attributes: dict[str, str | None]) -> None:
+        tag = self.tag
+        if tag in HTML_INSIDE[self.language] or (
+            tag == "annotation-xml" and (attributes.get("encoding") or "").lower() in ("text/html", "application/xhtml+xml")
+        ):
+            self.inner = "html"
+        self.hidden |= tag in FOREIGN_INVISIBLE or not _HIDDEN_DRAWING.isdisjoint(attributes.items())
+        # A piece of text with a place of its own is mostly a new line.
+        self.apart = tag in APART or (tag == "tspan" and "x" in attributes)
+
 
 class TreeBuilder(HTMLParser):
     """Builds the element tree of a page, however incomplete its tags are."""
@@ -78,7 +110,7 @@ class TreeBuilder(HTMLParser):
         if not any(self._count.get(tag) for tag in ends):
             return
         for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in barriers:
+            if self._open[depth].tag in barriers or self._open[depth].language != "html":
                 return
             if self._open[depth].tag in ends:
                 self._close(depth)
@@ -94,18 +126,26 @@ class TreeBuilder(HTMLParser):
             return
         if tag not in IN_HEAD:
             self._end_head()
-        if tag in _CLOSES_P:
-            self._end_implied({"p"}, _P_BARRIERS)
-        if tag in IMPLIED_ENDS:
-            self._end_implied(*IMPLIED_ENDS[tag])
-        element = Element(tag, dict(attrs))
+        if tag in ENDS_FOREIGN or (tag == "font" and not {"color", "face", "size"}.isdisjoint(dict(attrs))):
+            while self._open[-1].inner != "html":
+                self._close(len(self._open) - 1)
+        language = self._open[-1].inner
+        if language == "html":
+            if tag in _CLOSES_P:
+                self._end_implied({"p"}, _P_BARRIERS)
+            if tag in IMPLIED_ENDS:
+                self._end_implied(*IMPLIED_ENDS[tag])
+        element = Element(tag, dict(attrs), language)
         self._open[-1].children.append(element)
-        if tag not in VOID:
+        if tag not in VOID or element.language != "html":
             self._open.append(element)
             self._count[tag] = self._count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """A slash closes elements of drawings and formulas; HTML ignores it."""
         self.handle_starttag(tag, attrs)
+        if self._open[-1].tag == tag and self._open[-1].language != "html":
+            self._close(len(self._open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag != "html" and self._count.get(tag):
@@ -114,12 +154,19 @@ class TreeBuilder(HTMLParser):
                     return self._close(depth)
 
     def handle_data(self, data: str) -> None:
-        if _BLANKS.sub("", data):
+        if self._open[-1].tag == "head" and _BLANKS.sub("", data):
             self._end_head()
-        self._open[-1].children.append(data)
+        parent = self._open[-1]
+        # Drawings show only what stands in their text elements.
+        if parent.inner != "svg" or self._count.get("text"):
+            parent.children.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Marked sections such as CDATA are comments in HTML and end at the next ``>``."""
+        """CDATA is text in drawings and formulas; in HTML, marked sections are comments and end at the next ``>``."""
+        if self._open[-1].language != "html" and self.rawdata.startswith("<![CDATA[", i):
+            end = self.rawdata.find("]]>", i)
+            self.handle_data(self.rawdata[i + 9 : end if end >= 0 else len(self.rawdata)])
+            return end + 3 if end >= 0 else len(self.rawdata)
         return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
 
@@ -195,6 +242,8 @@ def render(root: Element) -> str:
             if tag == "br":
                 layout.line(1, more=True)
                 continue
+            if item.apart:
+                layout.text(" ", exact=False)
             if tag in BLOCKS:
                 layout.line(2 if tag in SPACED and not (lists and tag in ("ul", "ol")) else 1)
             if tag in ("ul", "ol"):
@@ -212,6 +261,8 @@ def render(root: Element) -> str:
             exact = exact or tag in ("pre", "textarea")
             stack += [("open", child, exact) for child in reversed(item.children)]
             continue
+        if item.apart:
+            layout.text(" ", exact=False)
         if tag in ("ul", "ol"):
             lists.pop()
         elif tag == "li":
