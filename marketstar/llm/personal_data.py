@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -84,9 +85,14 @@ def pattern_spans(text: str) -> list[Span]:
 # --- The field -----------------------------------------------------------------------------------
 
 _TOKEN = re.compile(r"[^\W_]+|\s+|.", re.DOTALL)
-#: Personal data holds an @ or a run of digits or of letters mixed with digits; only text around such clues is decoded.
-_CLUE = re.compile(r"[0-9]{3}|@|\[at\]|[0-9][A-Za-z]+[0-9]")
-_CONTEXT = 32
+#: Every candidate holds a digit, an @, its spelling as [at], or a long run of letters. Elsewhere no span can
+#: start, so the field's answer for the whole text is that of the stretches around these clues.
+_CLUE = re.compile(r"[0-9]|@|[\[(]at[\])]|[A-Za-z]{20}")
+_LONG_WORD = re.compile(r"[A-Za-z]{20}")
+#: Code points around a clue that may belong to its span, beyond which a stretch goes on to the next blank.
+_CONTEXT, _TO_BLANK = 32, re.compile(r"\S{0,256}")
+#: Longest window, and by how much windows of a longer stretch overlap.
+_WINDOW, _OVERLAP = 2000, 400
 _WORDS = {
     "secret": {"token", "key", "apikey", "secret", "password", "passwd", "pwd"},
     "phone": {"phone", "tel", "call", "mobile", "fax"},
@@ -101,6 +107,10 @@ def _shape(text: str) -> str:
     return re.sub(r"[^\W\d_]+", "a", runs)
 
 
+_CASE_CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z0-9](?=[a-z])")
+_JOINTS = frozenset("-_/+=:")
+
+
 @lru_cache(maxsize=50_000)
 def span_features(span: str, before: str, after: str) -> tuple[str, ...]:
     """What the field sees of a span: its text as a whole, the word and sign before it and the token after it."""
@@ -116,6 +126,13 @@ def span_features(span: str, before: str, after: str) -> tuple[str, ...]:
         found.append(f"mixed={min(len(span) // 8, 5)}")
     if any(c.isspace() for c in span):
         found.append("blank")
+    elif letters and digits + letters >= 16:
+        case = "upper" if span.isupper() else "lower" if span.islower() else "mixed"
+        changes = len(_CASE_CHANGE.findall(span)) * 10 // len(span)
+        signs = len(span) - digits - letters
+        found += [f"key={case},{min(len(span) // 8, 6)},{digits > 0}", f"changes={case},{min(changes, 5)}", f"signs={min(signs, 3)}"]
+    if not letters and digits >= 7:
+        found.append(f"number from 0={span[0] == '0' or span[:2] == '(0'}")
     if span[-1:] in ".,;:-([" or span[:1] in ".,;:-)]":
         found.append("loose sign")
     word = next(iter(re.findall(r"[^\W\d_]+", before)[-1:]), "").lower()
@@ -124,6 +141,8 @@ def span_features(span: str, before: str, after: str) -> tuple[str, ...]:
         found.append("cut")
     elif after[:1] == "." and after[1:].isalnum():
         found.append("cut")
+    if (after[:1] in _JOINTS and after[1:].isalnum()) or (before[-1:] in _JOINTS and before[-2:-1].isalnum()):
+        found.append("joined")
     return tuple(found)
 
 
@@ -133,17 +152,28 @@ class Window:
     def __init__(self, text: str) -> None:
         self.tokens = [m.span() for m in _TOKEN.finditer(text)]
         n = len(self.tokens)
-        clue = [0] * (n + 1)
+        clue, at_sign, word, blank = ([0] * (n + 1) for _ in range(4))
         for i, (a, b) in enumerate(self.tokens):
             token = text[a:b]
-            clue[i + 1] = clue[i] + (token == "@" or token == "at" or sum(c.isdigit() for c in token) >= 2)
+            is_at = token == "@" or (token == "at" and text[a - 1 : a] in ("[", "(") and text[b : b + 1] in ("]", ")"))
+            has_digit = any("0" <= c <= "9" for c in token)
+            clue[i + 1] = clue[i] + (is_at or has_digit or bool(_LONG_WORD.search(token)))
+            at_sign[i + 1] = at_sign[i] + is_at
+            word[i + 1] = word[i] + any(c.isalpha() for c in token)
+            blank[i + 1] = blank[i] + token[0].isspace()
         #: By end token: (start token, features)
         self.spans: list[list[tuple[int, tuple[str, ...]]]] = [[] for _ in range(n + 1)]
         for i in range(n):
             a = self.tokens[i][0]
-            if not (text[a].isalnum() or text[a] in "+("):
+            last = min(n, i + MAX_TOKENS)
+            if clue[last] == clue[i] or not (text[a].isalnum() or text[a] in "+("):
                 continue
-            for j in range(i + 1, min(n, i + MAX_TOKENS) + 1):
+            for j in range(i + 1, last + 1):
+                # Only addresses spelled with an at sign have letters and blanks.
+                if word[j] > word[i] and blank[j] > blank[i] and at_sign[j] == at_sign[i]:
+                    if at_sign[last] == at_sign[i]:
+                        break
+                    continue
                 b = self.tokens[j - 1][1]
                 if clue[j] > clue[i] and text[b - 1].isalnum():
                     self.spans[j].append((i, span_features(text[a:b], text[max(0, a - 12) : a], text[b : b + 2])))
@@ -245,9 +275,23 @@ def _sentence(rng: random.Random) -> tuple[str, list[Span]]:
             return ".".join(str(rng.randint(0, 255)) for _ in range(4))
         if kind == "card":
             return card(True)
+        if kind == "phone" and rng.random() < 0.5:
+            sign = rng.choice("  -")
+            pairs = sign.join([f"0{digits(1)}", *(digits(2) for _ in range(4))])
+            return rng.choice([pairs, pairs, f"0{digits(2)} {digits(4)} {digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}"])
         if kind == "phone":
             end = f"{digits(3)}-{digits(4)}"
             return rng.choice([f"+{digits(1)} ({digits(3)}) {end}", f"({digits(3)}) {end}", f"+{digits(2)} {digits(9)}"])
+        if rng.random() < 0.5:
+            upper, mixed = string.ascii_uppercase, string.ascii_letters
+            return rng.choice([
+                "".join(rng.choices(upper, k=rng.randint(8, 14))) + digits(1) + "".join(rng.choices(upper, k=rng.randint(5, 9))),
+                "".join(rng.choices(upper + "234567", k=20)),
+                "".join(rng.choices(mixed + "0123456789", k=rng.choice([24, 36, 40]))),
+                "".join(rng.choices(mixed, k=rng.choice([24, 32]))),
+                "".join(rng.choices("aghkpst", k=3)) + "_" + "".join(rng.choices(mixed + "0123456789", k=36)),
+                "/".join("".join(rng.choices(mixed + "0123456789", k=k)) for k in (13, 7, 18)),
+            ])
         return "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40, 40, 64])))
 
     text, spans = word(), []
@@ -255,7 +299,7 @@ def _sentence(rng: random.Random) -> tuple[str, list[Span]]:
         text += "".join(f" {word()}" for _ in range(rng.randint(0, 3)))
         if rng.random() < 0.55:
             kind = rng.choice(KINDS)
-            lead = rng.choice([" token = \"", " key: ", " secret=", " password: '"]) if kind == "secret" else " "
+            lead = rng.choice([" token = \"", " key: ", " secret=", " password: '", " "]) if kind == "secret" else " "
             text += lead
             value = entity(kind)
             spans.append(Span(kind, len(text), len(text) + len(value)))
@@ -265,13 +309,18 @@ def _sentence(rng: random.Random) -> tuple[str, list[Span]]:
                 [digits(4), f"{digits(2)}.{digits(2)}", f"{digits(1)}.{digits(1)}.{digits(2)}", card(False), digits(8),
                  f"{digits(4)}-{digits(2)}-{digits(2)}", f"{digits(3)},{digits(3)}", f"{word()}{digits(3)}", digits(12),
                  f"{digits(2)}:{digits(2)}:{digits(2)}", f"$ {digits(3)}.{digits(2)}", f"{digits(3)}-{digits(3)}",
-                 f"@{word()}", f"{digits(3)} {digits(4)} {digits(3)}"]
+                 f"@{word()}", f"{digits(3)} {digits(4)} {digits(3)}", digits(1), digits(2), f"{digits(2)} {digits(2)} {digits(4)}",
+                 " ".join(str(rng.randint(10, 99)) for _ in range(rng.randint(3, 8))), f"{digits(4)} {digits(4)}",
+                 "".join(word().title() for _ in range(5)) + digits(1), "/".join(word() for _ in range(4)) + digits(2),
+                 "-".join([word(), word(), digits(2), word(), word()]), "".join(word() for _ in range(4)),
+                 "".join(word() for _ in range(5)).capitalize(), f"978-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}",
+                 "_".join([word(), word(), digits(1), word()])]
             )
     return f"{text} {word()}", spans
 
 
 @lru_cache(maxsize=1)
-def train_field(sentences: int = 500, rounds: int = 4, seed: int = 7) -> SpanField:
+def train_field(sentences: int = 900, rounds: int = 4, seed: int = 7) -> SpanField:
     """Fit the field to invented sentences, whose personal data is known exactly."""
     rng, field, examples = random.Random(seed), SpanField(), []
     for _ in range(sentences):
@@ -285,21 +334,39 @@ def train_field(sentences: int = 500, rounds: int = 4, seed: int = 7) -> SpanFie
     return field
 
 
-def field_spans(text: str, field: SpanField) -> list[Span]:
-    """Spans that the field finds around the clues in a text."""
-    found: list[Span] = []
+def _windows(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start and end of each window to decode, and where the next one takes over; long stretches have several."""
     bounds: list[list[int]] = []
     for m in _CLUE.finditer(text):
         if bounds and m.start() - _CONTEXT <= bounds[-1][1]:
-            bounds[-1][1] = m.end() + _CONTEXT
+            bounds[-1][1] = max(bounds[-1][1], m.end() + _CONTEXT)
         else:
-            bounds.append([max(0, m.start() - _CONTEXT), m.end() + _CONTEXT])
+            start = max(0, m.start() - _CONTEXT)
+            least = max(0, start - 256, bounds[-1][1] if bounds else 0)
+            while start > least and not text[start - 1].isspace():
+                start -= 1
+            bounds.append([start, m.end() + _CONTEXT])
+        if bounds[-1][1] < len(text) and not text[bounds[-1][1] - 1].isspace():
+            bounds[-1][1] = _TO_BLANK.match(text, bounds[-1][1]).end()
     for start, end in bounds:
+        while end - start > _WINDOW:
+            yield start, start + _WINDOW, start + _WINDOW - _OVERLAP // 2
+            start += _WINDOW - _OVERLAP
+        yield start, end, end
+
+
+def field_spans(text: str, field: SpanField) -> list[Span]:
+    """Spans that the field finds in a text, whose length is no limit."""
+    found: list[Span] = []
+    done = 0
+    for start, end, until in _windows(text):
         window = Window(text[start:end])
-        found += [
-            Span(KINDS[kind], start + window.tokens[i][0], start + window.tokens[j - 1][1])
-            for kind, i, j in field.decode(window)
-        ]
+        for kind, i, j in field.decode(window):
+            span = Span(KINDS[kind], start + window.tokens[i][0], start + window.tokens[j - 1][1])
+            if done <= span.start < until:
+                found.append(span)
+                done = span.end
+        done = max(done, until)
     return found
 
 
