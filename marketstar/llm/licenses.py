@@ -1,8 +1,9 @@
 """Licence scan: which licences a text names, and whether it may be used under them.
 
-An Aho-Corasick automaton finds notice phrases among a text's words and
-identifier tags in the text itself; what follows a tag is a licence expression,
-which a shunting-yard parser turns into postfix order and evaluates.
+An Aho-Corasick automaton finds notice phrases among a text's words. As there is
+only one identifier tag, a plain search finds it in the text itself; what follows
+is a licence expression, which a shunting-yard parser turns into postfix order
+and evaluates.
 """
 
 from __future__ import annotations
