@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketstar.llm import (
     bpe,
+    collocations,
     decontaminate,
     html_text,
     jaccard_join,
@@ -19,6 +20,8 @@ from marketstar.llm import (
     personal_data,
     quality_rules,
     suffix_dedup,
+    token_alignment,
+    token_counts,
     toxicity,
     warc,
 )
@@ -119,3 +122,25 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         found = warc.find_captures(pages, index, folder)
         records = warc.read_records(found, folder, with_payload=False)
         return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").checkpoint()
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, with their frequencies and scores."""
+    with Scratch(spark) as scratch:
+        return collocations.mine_collocations(_table(spark, tables_dir, "documents"), scratch).checkpoint()
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 1,024 tokens."""
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with a digest of the aligned groups."""
+    aligned = token_alignment.align_tokens(_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    with Scratch(spark) as scratch:
+        scored = token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"), scratch)
+        return scored.select(
+            "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+        ).checkpoint()
