@@ -31,7 +31,7 @@ from marketstar.llm.words import slices
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text encoded together, bytes aligned together, and distinct chunks encoded at once.
-BATCH_BYTES, RUN_BYTES, TOGETHER = 16 << 20, 1 << 20, 10_000
+BATCH_BYTES, RUN_BYTES, TOGETHER = 4 << 20, 1 << 20, 10_000
 _SPACE = "▁"
 
 
