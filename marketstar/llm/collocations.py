@@ -25,7 +25,7 @@ BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 #: Units with a rank, and units along each side of a tile (both powers of two).
 RANKED, TILE = 1 << 15, 1 << 10
 #: Pairs gathered before they are counted, and the part of a tile that must be filled to count it by direct address.
-GATHERED, FILLED = 1 << 22, 1 / 8
+GATHERED, FILLED = 1 << 21, 1 / 8
 #: Bits of the table that tells units too rare to matter.
 FILTER_BITS = 1 << 26
 #: Parts of a language that are ranked before the language is.
