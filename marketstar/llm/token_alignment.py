@@ -32,6 +32,8 @@ from marketstar.llm.words import slices
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text encoded together, bytes aligned together, and distinct chunks encoded at once.
 BATCH_BYTES, RUN_BYTES, TOGETHER = 4 << 20, 1 << 20, 10_000
+#: Bytes of distinct chunks whose tokens a task remembers.
+REMEMBERED_BYTES = 4 << 20
 _SPACE = "▁"
 
 
@@ -90,6 +92,11 @@ class Encoded(NamedTuple):
     bounds: np.ndarray
     exact: np.ndarray
 
+    def with_more(self, other: Encoded) -> Encoded:
+        """These chunks, then those of the other."""
+        bounds = np.r_[self.bounds, self.bounds[-1] + other.bounds[1:]]
+        return Encoded(np.r_[self.ids, other.ids], bounds, np.r_[self.exact, other.exact])
+
     def of(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of a sequence of chunks, and how many each has."""
         sizes = self.bounds[chunks + 1] - self.bounds[chunks]
@@ -97,8 +104,11 @@ class Encoded(NamedTuple):
         return self.ids[np.repeat(self.bounds[chunks] - ends + sizes, sizes) + np.arange(sizes.sum())], sizes
 
 
+NOTHING = Encoded(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, bool))
+
+
 def _encode(side: ByteTokens | PieceTokens, chunks: list[str]) -> Encoded:
-    ids, sizes, exact = [], [], []
+    ids, sizes, exact = [NOTHING.ids], [], []
     for at in range(0, len(chunks), TOGETHER):
         some = chunks[at : at + TOGETHER]
         encoded = side.encode(some)
@@ -107,7 +117,7 @@ def _encode(side: ByteTokens | PieceTokens, chunks: list[str]) -> Encoded:
         exact += [
             b"".join([side.bytes_of[i] for i in x]) == c.encode() for x, c in zip(encoded, some, strict=True)
         ]
-    return Encoded(np.concatenate(ids), np.r_[0, np.cumsum(sizes, dtype=np.int64)], np.array(exact))
+    return Encoded(np.concatenate(ids), np.r_[0, np.cumsum(sizes, dtype=np.int64)], np.array(exact, dtype=bool))
 
 
 def overlapping(starts_a, documents_a, starts_b, documents_b) -> pd.DataFrame:
@@ -129,18 +139,33 @@ class Aligner:
         self._size_a, self._size_b = (np.array([len(x) for x in side.bytes_of]) for side in (a, b))
         ids = range(max(len(self._size_a), len(self._size_b)))
         self._written = pa.array([f"{i}{mark}" for i in ids for mark in ",|;"], pa.large_string())
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._known_bytes, self._encoded = 0, (NOTHING, NOTHING)
+
+    def _learn(self, chunks: list[str]) -> np.ndarray:
+        """Encode the chunks not met before; the place of each one among all that are known."""
+        if self._known_bytes > REMEMBERED_BYTES:
+            self._forget()
+        new = [c for c in chunks if c not in self._known]
+        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
+        self._known_bytes += sum(map(len, new))
+        sides = zip(self._encoded, (self.a, self.b), strict=True)
+        self._encoded = tuple(known.with_more(_encode(side, new)) for known, side in sides)
+        return np.fromiter((self._known[c] for c in chunks), dtype=np.int64, count=len(chunks))
 
     def align(self, raw: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         """n_a, n_b, n_groups, groups and links of each text."""
         n = len(offsets) - 1
         chunks, text_of = cut_chunks(raw, offsets, joined=self.b.joined)
         coded = chunks.dictionary_encode()
-        which = coded.indices.to_numpy()
         counts = np.zeros((4, n), dtype=np.int64)  # tokens of a, tokens of b, groups, characters of the written groups
         written, links = [], [np.zeros((0, 4), dtype=np.int64)]
-        if len(which):
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            a, b = _encode(self.a, distinct), _encode(self.b, distinct)
+        if len(chunks):
+            which = self._learn(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
+            a, b = self._encoded
             lost = np.unique(text_of[~(a.exact & b.exact)[which]])
             kept = ~np.isin(text_of, lost)
             ends = np.cumsum(pc.binary_length(chunks).to_numpy()[kept])
