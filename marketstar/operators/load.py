@@ -4,7 +4,8 @@ Each table is first written once as a new, not yet current, typed version
 (the nine writes run as concurrent jobs); parsing every column there is what
 makes a malformed value fail that table (and only that table). The checks then run on the typed copies, all nine in
 one job of grouped aggregations and anti joins, and only tables whose checks
-are all zero become current. A failed table keeps its previous stored copy,
+are all zero become current. A failed table keeps its previous stored copy, against
+which references to it are then checked (none exist if it was never stored),
 and a rerun writes fresh versions, so a stop at any point leaves the stored
 tables as they were or as a complete new load.
 """
@@ -98,7 +99,6 @@ def load_raw_tables(
     root = store_root or store.default_store_root(spark, "raw")
     staged: dict[str, DataFrame] = {}
     versions: dict[str, str] = {}
-    failed: list[str] = []
     sources = {name: read_raw_table(spark, tables_dir, name, fmt) for name in RAW_TABLES}
     # The nine writes run as concurrent Spark jobs; each table's outcome is its own.
     with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
@@ -106,14 +106,16 @@ def load_raw_tables(
     for name in RAW_TABLES:
         try:
             versions[name] = writes[name].result()
+            staged[name] = spark.read.schema(RAW_SCHEMAS[name]).parquet(store.version_path(root, name, versions[name]))
         except Exception as error:  # the table's own parse failure; the others go on
             log.warning("raw table %s failed to load: %s", name, error)
-            failed.append(name)
-            continue
-        staged[name] = spark.read.schema(RAW_SCHEMAS[name]).parquet(store.version_path(root, name, versions[name]))
-    # A parent that failed to parse is checked against its source key column.
-    for name in failed:
-        staged[name] = read_raw_table(spark, tables_dir, name, fmt)
+            # Its children are checked against its previous stored copy, which stays current.
+            stored = store.current_version(spark, root, name)
+            staged[name] = (
+                spark.read.schema(RAW_SCHEMAS[name]).parquet(stored)
+                if stored
+                else spark.createDataFrame([], RAW_SCHEMAS[name])
+            )
     checked = tuple(name for name in RAW_TABLES if name in versions)
     rows = {row["table_name"]: row for row in check_report(staged, checked).collect()} if checked else {}
     report = []

@@ -1,25 +1,39 @@
-"""Stored copies of tables: replace in full, never half-written.
-
-A stored table lives under ``<root>/<name>/``. Each replacement writes a new
-version folder next to the old ones and only then points ``_CURRENT`` at it,
-so a failed or stopped write leaves the previous copy readable, and a rerun
-simply writes another complete version. Old versions are left in place; their
-retention is a storage-policy decision for the operator, not for this job.
-
-The root is a shared folder the cluster names: ``spark.checkpoint.dir`` of the
-session, falling back to the warehouse folder when that is unset.
+"""Stored copies of tables: replaced in full or in part, never half-written.
+
+A stored table, or set of tables stored together, lives under ``<root>/<name>/``.
+Data goes to new folders next to the old ones. Then a new numbered file in
+``_log`` says which folders make up the copy; commit files are never changed,
+and the last complete one counts. So a failed or stopped write leaves the
+previous copy readable, and a rerun simply writes another one. Old versions are
+left in place; how long to keep them is a storage policy, not a job's decision.
+
+All files are reached through Hadoop's file system API, as Spark reaches the
+tables, so the root can be any folder that Spark can write. It defaults to the
+shared folder that the cluster names in ``spark.checkpoint.dir``, or to the
+warehouse folder when that is unset.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import urlparse
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-_POINTER = "_CURRENT"
+_LOG = "_log"
+
+
+class Commit(NamedTuple):
+    """One state of a stored table: its number, and what it consists of."""
+
+    number: int
+    content: dict
+
+
+class CommitConflict(RuntimeError):
+    """Another run has committed since this one read the table."""
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,104 +54,95 @@ def default_store_root(spark: SparkSession, area: str) -> str:
     return f"{shared_folder(spark)}/marketstar/{area}"
 
 
-def _local_path(uri: str) -> str | None:
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return parsed.path
+def _hadoop(spark: SparkSession, uri: str):
+    """The file system of a path, and the path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _log_folder(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/{_LOG}"
+
+
+def _commit_numbers(spark: SparkSession, root: str, name: str) -> list[int]:
+    fs, folder = _hadoop(spark, _log_folder(root, name))
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json"))
+
+
+def last_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
+    """The current state of a stored table, or None if it was never stored.
+
+    A commit file that its writer did not finish doesn't count.
+    """
+    for number in reversed(_commit_numbers(spark, root, name)):
+        fs, path = _hadoop(spark, f"{_log_folder(root, name)}/{number:012d}.json")
+        stream = fs.open(path)
+        try:
+            text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        try:
+            return Commit(number, json.loads(text))
+        except ValueError:
+            continue
     return None
 
 
-def _hadoop_fs(spark: SparkSession, uri: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
-def _write_text(spark: SparkSession, uri: str, text: str) -> None:
-    """Write a small text file atomically (write a sibling, then rename over)."""
-    local = _local_path(uri)
-    if local is not None:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        tmp = f"{local}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as handle:
-            handle.write(text)
-        os.replace(tmp, local)
-        return
-    fs, path = _hadoop_fs(spark, uri)
-    tmp_uri = f"{uri}.{uuid.uuid4().hex}.tmp"
-    _, tmp_path = _hadoop_fs(spark, tmp_uri)
-    out = fs.create(tmp_path, True)
-    out.write(bytearray(text.encode("utf-8")))
+def commit(spark: SparkSession, root: str, name: str, content: dict, after: Commit | None = None) -> int:
+    """Make ``content`` the current state of a stored table; returns the commit's number.
+
+    ``after`` is the state that the new one was derived from. If another run
+    has committed since, nothing is written and ``CommitConflict`` is raised.
+    """
+    numbers = _commit_numbers(spark, root, name)
+    if after is not None and last_commit(spark, root, name).number != after.number:
+        raise CommitConflict(f"{name} under {root} has changed since commit {after.number}")
+    number = (numbers[-1] if numbers else 0) + 1
+    fs, path = _hadoop(spark, f"{_log_folder(root, name)}/{number:012d}.json")
+    out = fs.create(path, False)  # fails if the file exists
+    out.write(bytearray(json.dumps(content).encode("utf-8")))
     out.close()
-    fs.delete(path, False)
-    fs.rename(tmp_path, path)
+    return number
+
 
+def new_version() -> str:
+    """A name for a folder that no other run uses."""
+    return f"v-{uuid.uuid4().hex}"
 
-def _read_text(spark: SparkSession, uri: str) -> str | None:
-    local = _local_path(uri)
-    if local is not None:
-        if not os.path.exists(local):
-            return None
-        with open(local, encoding="utf-8") as handle:
-            return handle.read().strip()
-    fs, path = _hadoop_fs(spark, uri)
-    if not fs.exists(path):
-        return None
-    rows = spark.read.text(uri).collect()
-    return rows[0][0].strip() if rows else None
+
+def version_path(root: str, name: str, version: str) -> str:
+    return f"{root.rstrip('/')}/{name}/{version}"
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """The folder of the stored copy of ``name``, or None if never stored."""
-    version = _read_text(spark, f"{root.rstrip('/')}/{name}/{_POINTER}")
-    return f"{root.rstrip('/')}/{name}/{version}" if version else None
+    last = last_commit(spark, root, name)
+    return version_path(root, name, last.content["version"]) if last else None
 
 
 def write_version(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as a new, not yet current, version of ``name``; returns the version."""
-    version = f"v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}/{version}")
+    version = new_version()
+    df.write.mode("errorifexists").parquet(version_path(root, name, version))
     return version
 
 
-def version_path(root: str, name: str, version: str) -> str:
-    return f"{root.rstrip('/')}/{name}/{version}"
-
-
 def discard_version(spark: SparkSession, root: str, name: str, version: str) -> None:
     """Remove a version this run wrote with ``write_version`` and did not make current."""
     if not version.startswith("v-") or "/" in version:
         raise ValueError(f"not a version folder: {version}")
-    if _read_text(spark, f"{root.rstrip('/')}/{name}/{_POINTER}") == version:
+    if current_version(spark, root, name) == version_path(root, name, version):
         raise ValueError(f"{name}/{version} is the current version")
-    fs, path = _hadoop_fs(spark, version_path(root, name, version))
+    fs, path = _hadoop(spark, version_path(root, name, version))
     fs.delete(path, True)
 
 
 def make_current(spark: SparkSession, root: str, name: str, version: str) -> None:
-    """Point ``name`` at a complete version written by ``write_version``."""
-    _write_text(spark, f"{root.rstrip('/')}/{name}/{_POINTER}", version)
-
-
-def replace_table(
-    df: DataFrame,
-    root: str,
-    name: str,
-    *,
-    partition_by: tuple[str, ...] = (),
-    sort_within: tuple[str, ...] = (),
-) -> str:
-    """Write ``df`` as a new complete version of ``name`` and make it current."""
-    spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
-    target = f"{root.rstrip('/')}/{name}/{version}"
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    _write_text(spark, f"{root.rstrip('/')}/{name}/{_POINTER}", version)
-    return target
+    """Let ``name`` consist of a complete version written by ``write_version``."""
+    commit(spark, root, name, {"version": version})
 
 
 def replace_tables(
@@ -149,15 +154,15 @@ def replace_tables(
 ) -> str:
     """Write several tables as one new version of ``name`` and switch to it at once.
 
-    Each table goes to ``<version>/<table>``; the pointer moves only after all
+    Each table goes to ``<version>/<table>``; the commit comes only after all
     of them are complete, so readers see either the old set or the new one.
     ``layout`` gives per-table ``repartition_by_range`` and ``sort_within``.
     """
     if not frames:
         raise ValueError("nothing to store")
     spark = next(iter(frames.values())).sparkSession
-    version = f"v-{uuid.uuid4().hex}"
-    base = f"{root.rstrip('/')}/{name}/{version}"
+    version = new_version()
+    base = version_path(root, name, version)
 
     def write(item: tuple[str, DataFrame]) -> None:
         table, df = item
@@ -170,10 +175,10 @@ def replace_tables(
         out.write.mode("errorifexists").parquet(f"{base}/{table}")
 
     # One Spark job per table, submitted together: small tables fill the slots
-    # a large one leaves idle. Any failure is raised before the pointer moves.
+    # a large one leaves idle. Any failure is raised before the commit.
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
         list(pool.map(write, frames.items()))
-    _write_text(spark, f"{root.rstrip('/')}/{name}/{_POINTER}", version)
+    make_current(spark, root, name, version)
     return base
 
 

@@ -135,3 +135,42 @@ def test_a_failed_table_in_a_set_leaves_the_previous_set_current(spark, tmp_path
         store.replace_tables({"left": good, "right": broken}, root, "pair")
     assert store.current_version(spark, root, "pair") == first
     assert sorted(store.read_tables(spark, root, "pair", ("left", "right"))["right"].collect()) == sorted(good.collect())
+
+
+def test_a_stop_while_committing_keeps_the_previous_copy(spark, tmp_path):
+    root = str(tmp_path / "log")
+    old, new = (spark.createDataFrame([(k,)], "k int") for k in (1, 2))
+    store.make_current(spark, root, "numbers", store.write_version(old, root, "numbers"))
+    version = store.write_version(new, root, "numbers")  # a stop here leaves the old copy
+    assert store.read_table(spark, root, "numbers").collect() == old.collect()
+    (tmp_path / "log" / "numbers" / "_log" / "000000000002.json").write_text('{"vers')  # a commit cut short
+    assert store.read_table(spark, root, "numbers").collect() == old.collect()
+    store.make_current(spark, root, "numbers", version)
+    assert store.read_table(spark, root, "numbers").collect() == new.collect()
+    assert store.last_commit(spark, root, "numbers").number == 3
+
+
+def test_a_commit_derived_from_an_old_state_is_refused(spark, tmp_path):
+    root = f"file://{tmp_path}/log"
+    store.commit(spark, root, "shared", {"by": "first"})
+    seen = store.last_commit(spark, root, "shared")
+    store.commit(spark, root, "shared", {"by": "another run"}, seen)
+    with pytest.raises(store.CommitConflict):
+        store.commit(spark, root, "shared", {"by": "late"}, seen)
+    assert store.last_commit(spark, root, "shared").content == {"by": "another run"}
+
+
+def test_a_damaged_parent_fails_alone(spark, make_raw, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "store")
+    write_tables(clean_raw(make_raw), source)
+    load.load_raw_tables(spark, source, store_root=root)
+    spark.createDataFrame([(7, "c1")], "order_id int, customer_id string").coalesce(1).write.mode("overwrite").parquet(
+        f"{source}/shop_orders.parquet"
+    )
+    report = {r["table_name"]: r for r in load.load_raw_tables(spark, source, store_root=root).collect()}
+    assert len(report) == 9 and [name for name, r in report.items() if not r["loaded"]] == ["shop_orders"]
+    assert load.read_loaded_tables(spark, root)["shop_orders"].count() == 2
+    # Without any stored copy, the lines have no order to belong to.
+    report = {r["table_name"]: r for r in load.load_raw_tables(spark, source, store_root=f"{root}-new").collect()}
+    assert report["order_items"]["orphan_rows"] == 1 and not report["order_items"]["loaded"]
+    assert report["customers"]["loaded"]
