@@ -130,6 +130,12 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     return version
 
 
+def folders_in(spark: SparkSession, uri: str) -> list[str]:
+    """Names of the folders within a folder."""
+    fs, path = _hadoop(spark, uri)
+    return sorted(status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory())
+
+
 def discard_version(spark: SparkSession, root: str, name: str, version: str) -> None:
     """Remove a version this run wrote with ``write_version`` and did not make current."""
     if not version.startswith("v-") or "/" in version:
