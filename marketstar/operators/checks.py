@@ -108,7 +108,10 @@ def star_row_counts(star: Star) -> DataFrame:
     """view_name, row_count for the six star tables."""
     return _union(
         [
-            star.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            # Counting customers needs neither their revenue nor their segment.
+            (star.customers if name == "dim_customer" else star.table(name))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(
                 F.lit(name).alias("view_name"), "row_count"
             )
             for name in STAR_TABLES

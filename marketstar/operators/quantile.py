@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,33 +124,23 @@ def exact_quantile(
 
     The position is h = p x (n - 1), counting from 0; the result is
     v[floor h] + (h - floor h) x (v[ceil h] - v[floor h]), computed on exact
-    rationals. NULLs are ignored; with no values the result is None.
+    rationals. NULLs are ignored; with no values the result is None. The values
+    are read several times, so they should come from a stored table.
     """
     p = Fraction(p)
     present = values.select(column).where(F.col(column).isNotNull())
-    # The passes below read the values several times. With a shared checkpoint
-    # folder they read a reliable checkpoint, so a lost executor costs a re-read,
-    # not a recomputation of the upstream joins; without one, a cache.
-    reliable = present.sparkSession.sparkContext.getCheckpointDir() is not None
-    cached = present.checkpoint(eager=True) if reliable else present.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = cached.count()
-        if n == 0:
-            return QuantileResult(None, 0)
-        h = p * (n - 1)
-        lower, upper = math.floor(h), math.ceil(h)
-        ranks = (lower,) if lower == upper else (lower, upper)
-        found = _values_at_ranks(cached, column, ranks, buckets, final_rows)
-        v_low = _to_fraction(found[lower])
-        if lower == upper:
-            return QuantileResult(v_low, n)
-        v_high = _to_fraction(found[upper])
-        if v_low == v_high:
-            return QuantileResult(v_low, n)
-        return QuantileResult(v_low + (h - lower) * (v_high - v_low), n)
-    finally:
-        if not reliable:
-            cached.unpersist()
+    n = present.count()
+    if n == 0:
+        return QuantileResult(None, 0)
+    h = p * (n - 1)
+    lower, upper = math.floor(h), math.ceil(h)
+    ranks = (lower,) if lower == upper else (lower, upper)
+    found = _values_at_ranks(present, column, ranks, buckets, final_rows)
+    v_low = _to_fraction(found[lower])
+    if lower == upper:
+        return QuantileResult(v_low, n)
+    v_high = _to_fraction(found[upper])
+    return QuantileResult(v_low + (h - lower) * (v_high - v_low), n)
 
 
 def approx_quantile(value: Column, p: float = 0.8, accuracy: int = 10_000) -> Column:

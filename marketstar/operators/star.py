@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marketstar.functions.dates import padded_month_name, padded_weekday_name, whole_days_between
 from marketstar.operators.quantile import QuantileResult, exact_quantile
+from marketstar.sources import store
 from marketstar.sources.raw import RawTables
 
 DELIVERED = "delivered"
@@ -347,15 +348,25 @@ class Star:
         raw = self._need_raw()
         return customer_revenue(raw.order_items, raw.shop_orders, self.status)
 
+    @cached_property
+    def _kept_buyer_revenue(self) -> DataFrame:
+        """Both the threshold and the labels read revenue per customer, so it is computed once."""
+        return store.keep(self.buyer_revenue)
+
     @cached_property
     def segment_threshold(self) -> QuantileResult:
-        return revenue_threshold(self.buyer_revenue, self.segment_quantile)
+        return revenue_threshold(self._kept_buyer_revenue, self.segment_quantile)
+
+    @property
+    def customers(self) -> DataFrame:
+        """Customers with their stored attributes, for what needs no revenue or segment."""
+        return self.dim_customer if self.raw is None else self.raw.customers
 
     @cached_property
     def dim_customer(self) -> DataFrame:
         if "dim_customer" in self._given:
             return self._given["dim_customer"]
-        return label_segments(self._need_raw().customers, self.buyer_revenue, self.segment_threshold)
+        return label_segments(self._need_raw().customers, self._kept_buyer_revenue, self.segment_threshold)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:

@@ -16,14 +16,20 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from types import MappingProxyType
 from typing import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.functions.dates import quarter_bounds, shift_months
+from marketstar.functions.dates import (
+    NAME_WIDTH,
+    padded_month_name,
+    padded_weekday_name,
+    quarter_bounds,
+    shift_months,
+)
 from marketstar.operators.star import Star
 
 # Attribute → the dimension that owns it (with the fact key), or the fact itself.
@@ -54,9 +60,26 @@ def _date_part(attribute: str, day: Column) -> Column:
         return F.quarter(day)
     if attribute == "month":
         return F.month(day)
+    if attribute == "month_name":
+        return padded_month_name(day)
+    if attribute == "day_of_week":
+        return padded_weekday_name(day)
     raise ValueError(f"unsupported date attribute in a filter: {attribute}")
 
 
+def among(column: Column, allowed: Iterable) -> Column:
+    """Whether a value is one of those allowed; None allows the blank value."""
+    allowed = list(allowed)
+    named = column.isin([v for v in allowed if v is not None])
+    return F.coalesce(named, F.lit(False)) | column.isNull() if None in allowed else named
+
+
+def _date_test(attribute: str, day: Column, allowed: Iterable) -> Column:
+    if attribute in ("month_name", "day_of_week"):  # given with or without padding
+        allowed = [v if v is None else v.ljust(NAME_WIDTH) for v in allowed]
+    return among(_date_part(attribute, day), allowed)
+
+
 @dataclass(frozen=True)
 class FilterContext:
     """Slicer selections: ``values`` maps attribute → allowed values; ``ranges``
@@ -102,7 +125,7 @@ class FilterContext:
 
     def date_predicate(self, day: Column) -> Column | None:
         """Predicate on the fact's purchase date, or None when dates are unfiltered."""
-        parts = [_date_part(k, day).isin(list(v)) for k, v in self.values.items() if k in DATE_ATTRIBUTES]
+        parts = [_date_test(k, day, v) for k, v in self.values.items() if k in DATE_ATTRIBUTES]
         parts += [(day >= F.lit(start)) & (day < F.lit(end)) for start, end in self.ranges]
         return reduce(lambda a, b: a & b, parts) if parts else None
 
@@ -124,15 +147,13 @@ SP_ROLE = Role("regional_sp", MappingProxyType({"customer_state": ("SP",)}))
 def _values_predicate(values: Mapping[str, tuple]) -> Column:
     return reduce(
         lambda a, b: a & b,
-        [F.col(ATTRIBUTE_COLUMN.get(k, k)).isin(list(v)) for k, v in values.items()],
+        [among(F.col(ATTRIBUTE_COLUMN.get(k, k)), v) for k, v in values.items()],
     )
 
 
 def _customer_source(star: Star, attributes: Iterable[str]) -> DataFrame:
-    """Raw customers when only stored attributes are needed, else the dimension."""
-    if star.raw is not None and all(a in star.raw.customers.columns for a in attributes):
-        return star.raw.customers
-    return star.dim_customer
+    """Customers as stored when that is all that's needed, else the dimension with its segments."""
+    return star.customers if set(attributes) <= set(star.customers.columns) else star.dim_customer
 
 
 def apply_context(fact: DataFrame, star: Star, ctx: FilterContext) -> DataFrame:
@@ -146,34 +167,78 @@ def apply_context(fact: DataFrame, star: Star, ctx: FilterContext) -> DataFrame:
         if attribute in DIMENSION_OF:
             by_dimension.setdefault(DIMENSION_OF[attribute], {})[attribute] = allowed
         else:
-            out = out.where(F.col(attribute).isin(list(allowed)))
+            out = out.where(among(F.col(attribute), allowed))
     for (dimension, key), values in by_dimension.items():
         if dimension == "dim_customer":
             source = _customer_source(star, [ATTRIBUTE_COLUMN.get(a, a) for a in values])
         else:
             source = star.table(dimension)
-        allowed_keys = source.where(_values_predicate(values)).select(key)
-        out = out.join(allowed_keys, key, "left_semi")
+        matches = _values_predicate(values)
+        if all(None in allowed for allowed in values.values()):
+            # The blank choice also selects rows whose key has no dimension row.
+            out = out.join(source.where(~F.coalesce(matches, F.lit(False))).select(key), key, "left_anti")
+        else:
+            out = out.join(source.where(matches).select(key), key, "left_semi")
     return out.select(*fact.columns)
 
 
-def restrict(star: Star, role: Role) -> Star:
-    """The star as the role sees it: customers and their facts only.
+class RestrictedStar(Star):
+    """A star as a role sees it: its customers and their facts only, cut when a table is used.
 
-    The calendar is not restricted (it spans all purchases), and the segment
-    labels are the global ones.
+    The calendar is not restricted (it spans all purchases), nor are the other
+    dimensions, and the segment labels are the global ones.
     """
-    customers = _customer_source(star, role.customer_values).where(_values_predicate(role.customer_values))
-    keys = customers.select("customer_id")
-    tables = star.tables()
-    def keep(df: DataFrame) -> DataFrame:
-        return df.join(keys, "customer_id", "left_semi").select(*df.columns)
 
-    tables["dim_customer"] = keep(star.dim_customer)
-    tables["fact_order_items"] = keep(star.fact_order_items)
-    restricted = Star.from_tables(tables)
-    restricted.sales = keep(star.sales)
-    return restricted
+    def __init__(self, star: Star, role: Role) -> None:
+        self.raw, self._given = None, {}
+        self.status, self.segment_quantile = star.status, star.segment_quantile
+        self._star = star
+        customers = _customer_source(star, role.customer_values).where(_values_predicate(role.customer_values))
+        self._keys = customers.select("customer_id")
+
+    @property
+    def spark(self) -> SparkSession:
+        return self._star.spark
+
+    def _seen(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._keys, "customer_id", "left_semi").select(*rows.columns)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._seen(self._star.customers)
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return self._seen(self._star.dim_customer)
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return self._seen(self._star.fact_order_items)
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return self._seen(self._star.sales)
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self._star.dim_date
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self._star.dim_product
+
+    @property
+    def dim_seller(self) -> DataFrame:
+        return self._star.dim_seller
+
+    @property
+    def dim_delivery(self) -> DataFrame:
+        return self._star.dim_delivery
+
+
+def restrict(star: Star, role: Role) -> Star:
+    """The star as the role sees it."""
+    return RestrictedStar(star, role)
 
 
 def with_attributes(fact: DataFrame, star: Star, attributes: Iterable[str], how: str = "left") -> DataFrame:
@@ -185,7 +250,7 @@ def with_attributes(fact: DataFrame, star: Star, attributes: Iterable[str], how:
     out = fact
     needed: dict[tuple[str, str], list[str]] = {}
     for attribute in attributes:
-        if attribute in ("year", "quarter", "month"):
+        if attribute in DATE_ATTRIBUTES:
             out = out.withColumn(attribute, _date_part(attribute, F.col("full_date")))
             continue
         needed.setdefault(DIMENSION_OF[attribute], []).append(attribute)

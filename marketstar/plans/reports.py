@@ -20,11 +20,13 @@ from marketstar.plans.context import (
     EMPTY,
     FilterContext,
     Role,
+    among,
     apply_context,
     restrict,
     sum_by_attributes,
     with_attributes,
 )
+from marketstar.plans.periods import month_before, near_ranges, selected_days
 from marketstar.operators.star import Star
 
 REVENUE = "decimal(20,2)"
@@ -148,19 +150,14 @@ def month_over_month(
     folded by one grouping: the fact is read and joined once, empty months
     after sales appear and NULL groups stay groups. The shift is by calendar
     month, never to the previous month with sales. Date filters in ``ctx``
-    select the reported months; the fact is cut before the first shuffle to
-    those months and the months just before them, and last month's revenue is
-    read with only the non-date filters.
+    select days: each month then shows its selected days, and next to them the
+    same days moved back a month (all of the month before if a month is
+    selected whole), read with only the non-date filters.
     """
     rows = sales(star, ctx.drop_dates())
     line_month = F.trunc("full_date", "month")
-    reported = ctx.date_predicate(line_month)
-    if reported is not None:
-        rows = rows.where(reported | ctx.date_predicate(F.add_months(line_month, 1)))
-        for start, end in ctx.ranges:
-            # The same cut as plain date bounds, which reach the scan of a date-sorted fact and skip its files.
-            lower, upper = shift_months(start, -1), shift_months(end - dt.timedelta(days=1), 1)
-            rows = rows.where((F.col("full_date") >= F.lit(lower)) & (F.col("full_date") < F.lit(upper)))
+    if ctx.has_dates():
+        return _month_over_month_of_days(star, rows, by, ctx, how, with_orders)
     if with_orders:
         base = with_attributes(rows, star, by, how).withColumn("_month", line_month)
         monthly = base.groupBy(*by, "_month").agg(
@@ -189,9 +186,10 @@ def month_over_month(
         )
         .where((F.col("_month") >= first) & (F.col("_month") <= last))
     )
-    selected = ctx.date_predicate(F.col("_month"))
-    if selected is not None:
-        folded = folded.where(selected)
+    return _with_growth(folded, by, with_orders)
+
+
+def _with_growth(folded: DataFrame, by: list[str], with_orders: bool) -> DataFrame:
     return folded.select(
         *by,
         F.year("_month").alias("year"),
@@ -203,6 +201,28 @@ def month_over_month(
     )
 
 
+def _month_over_month_of_days(
+    star: Star, rows: DataFrame, by: list[str], ctx: FilterContext, how: str, with_orders: bool
+) -> DataFrame:
+    """Selected days and the days they are compared with, each under its month; at most two per calendar day."""
+    chosen = selected_days(star, ctx).withColumn("_month", F.trunc("full_date", "month"))
+    before = month_before(chosen, star.dim_date, ["_month"])
+    days = chosen.withColumn("_now", F.lit(True)).unionByName(before.withColumn("_now", F.lit(False)))
+    rows = near_ranges(rows, ctx).join(F.broadcast(days), "full_date")
+    now = F.col("_now")
+    aggregates = [
+        F.sum(F.when(now, F.col("_value"))).cast(REVENUE).alias("total_revenue"),
+        F.sum(F.when(~now, F.col("_value"))).cast(REVENUE).alias("revenue_lm"),
+    ]
+    if with_orders:
+        rows = with_attributes(rows, star, by, how).withColumn("_value", F.col("price"))
+        aggregates.append(F.count_distinct(F.when(now, F.col("order_id"))).alias("total_orders"))
+    else:
+        rows = sum_by_attributes(rows, star, by, how, extra={"_month": F.col("_month"), "_now": now})
+        rows = rows.withColumnRenamed("_sum", "_value")
+    return _with_growth(rows.groupBy(*by, "_month").agg(*aggregates), by, with_orders)
+
+
 def revenue_last_month(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     return month_over_month(star, [], ctx).select("year", "month", "total_revenue", "revenue_lm")
 
@@ -259,13 +279,11 @@ def kpi_summary(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
 
     Without a date selection, growth compares all sales with the whole
     calendar moved back a month: last month's revenue is everything before
-    the calendar's last month. With a year or quarter selected, see
-    ``period_kpi_summary``.
+    the calendar's last month. With one, it compares the selected days with
+    those days moved back a month.
     """
-    if ctx.ranges and not any(k in ctx.values for k in ("year", "quarter", "month", "full_date")):
-        if len(ctx.ranges) == 1:
-            start, end = ctx.ranges[0]
-            return period_kpi_summary(star, start, end, ctx.drop_dates())
+    if ctx.has_dates():
+        return _kpis_of_days(star, ctx)
     rows = sales(star, ctx)
     cutoff = _last_calendar_month(star)
     return rows.agg(
@@ -280,17 +298,19 @@ def kpi_summary(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     )
 
 
-def period_kpi_summary(star: Star, start: dt.date, end: dt.date, ctx: FilterContext = EMPTY) -> DataFrame:
-    """The four cards for whole months [start, end); last month = the same months shifted back one."""
-    lm_start, lm_end = shift_months(start, -1), shift_months(end, -1)
-    day = F.col("full_date")
-    in_period = (day >= F.lit(start)) & (day < F.lit(end))
-    in_lm = (day >= F.lit(lm_start)) & (day < F.lit(lm_end))
-    rows = sales(star, ctx).where(in_period | in_lm)
+def _kpis_of_days(star: Star, ctx: FilterContext) -> DataFrame:
+    chosen = selected_days(star, ctx)
+    before = month_before(chosen, star.dim_date)
+    days = chosen.withColumn("_now", F.lit(True)).unionByName(before.withColumn("_now", F.lit(False)))
+    rows = near_ranges(sales(star, ctx.drop_dates()), ctx).join(F.broadcast(days), "full_date")
+    return _cards(rows, F.col("_now"), ~F.col("_now"))
+
+
+def _cards(rows: DataFrame, now: Column, before: Column) -> DataFrame:
     return rows.agg(
-        F.sum(F.when(in_period, F.col("price"))).cast(REVENUE).alias("total_revenue"),
-        blank_if_zero(F.count_distinct(F.when(in_period, F.col("order_id")))).alias("total_orders"),
-        F.sum(F.when(in_lm, F.col("price"))).alias("_lm"),
+        F.sum(F.when(now, F.col("price"))).cast(REVENUE).alias("total_revenue"),
+        blank_if_zero(F.count_distinct(F.when(now, F.col("order_id")))).alias("total_orders"),
+        F.sum(F.when(before, F.col("price"))).alias("_lm"),
     ).select(
         "total_revenue",
         "total_orders",
@@ -299,6 +319,15 @@ def period_kpi_summary(star: Star, start: dt.date, end: dt.date, ctx: FilterCont
     )
 
 
+def period_kpi_summary(star: Star, start: dt.date, end: dt.date, ctx: FilterContext = EMPTY) -> DataFrame:
+    """The four cards for whole months [start, end); last month = the same months shifted back one."""
+    lm_start, lm_end = shift_months(start, -1), shift_months(end, -1)
+    day = F.col("full_date")
+    in_period = (day >= F.lit(start)) & (day < F.lit(end))
+    in_lm = (day >= F.lit(lm_start)) & (day < F.lit(lm_end))
+    return _cards(sales(star, ctx).where(in_period | in_lm), in_period, in_lm)
+
+
 def quarter_kpi_summary(star: Star, year: int = 2022, quarter: int = 4, ctx: FilterContext = EMPTY) -> DataFrame:
     start, end = quarter_bounds(year, quarter)
     return period_kpi_summary(star, start, end, ctx)
@@ -319,28 +348,20 @@ def period_hierarchy(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     Distinct orders are recomputed at each level by the rollup, not summed.
     """
     rows = with_attributes(sales(star, ctx), star, ["year", "quarter"])
-    nodes = (
-        rows.rollup("year", "quarter")
-        .agg(_revenue(), _orders(), F.grouping_id().alias("_level"))
-        .where(F.col("_level") < 3)
-        .select(
-            "year",
-            "quarter",
-            F.when(F.col("_level") == 0, "quarter").otherwise("year").alias("level"),
-            "total_revenue",
-            "total_orders",
-        )
-    )
-    total = rows.agg(_revenue(), _orders()).select(
+    level = F.element_at(F.array(F.lit("quarter"), F.lit("year"), F.lit("year"), F.lit("total")), F.grouping_id().cast("int") + 1)
+    nodes = rows.rollup("year", "quarter").agg(_revenue(), _orders(), level.alias("level"))
+    # A rollup of no rows has no grand total, so an empty one is added and folded into the real one.
+    nothing = star.spark.range(1).select(
         F.lit(None).cast("int").alias("year"),
         F.lit(None).cast("int").alias("quarter"),
+        F.lit(None).cast(REVENUE).alias("total_revenue"),
+        F.lit(0).cast("long").alias("total_orders"),
         F.lit("total").alias("level"),
-        "total_revenue",
-        "total_orders",
     )
-    return nodes.unionByName(total).withColumn(
-        "aov", ratio(F.col("total_revenue"), blank_if_zero(F.col("total_orders")))
+    folded = nodes.unionByName(nothing).groupBy("year", "quarter", "level").agg(
+        F.max("total_revenue").alias("total_revenue"), F.max("total_orders").alias("total_orders")
     )
+    return folded.withColumn("aov", ratio(F.col("total_revenue"), blank_if_zero(F.col("total_orders"))))
 
 
 def revenue_by_state(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
@@ -537,11 +558,14 @@ def delivery_vs_review_by_state(star: Star, ctx: FilterContext = EMPTY) -> DataF
 
 def payment_method_mix(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     """Orders per primary payment type and their share of all visible orders."""
-    rows = sales(star, ctx)
-    all_orders = rows.select(F.count_distinct("order_id")).scalar()
-    return rows.groupBy("primary_payment_type").agg(_orders()).withColumn(
-        "share", ratio(F.col("total_orders"), all_orders)
+    types = sales(star, ctx).groupBy("order_id").agg(F.collect_set(F.struct("primary_payment_type")).alias("_types"))
+    # An order with several types counts under each of them, but once in the total: at its first.
+    each = types.select(F.posexplode("_types").alias("_at", "_type")).select("_at", "_type.primary_payment_type")
+    counted = each.groupBy("primary_payment_type").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.count_if(F.col("_at") == 0).alias("_first")
     )
+    share = ratio(F.col("total_orders"), F.sum("_first").over(Window.partitionBy()))
+    return counted.select("primary_payment_type", "total_orders", share.alias("share"))
 
 
 def segment_summary(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
@@ -553,7 +577,7 @@ def segment_summary(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
         "contribution", ratio(F.col("total_revenue"), F.sum("total_revenue").over(Window.partitionBy()))
     )
     if "customer_segment" in ctx.values:
-        out = out.where(F.col("customer_segment").isin(list(ctx.values["customer_segment"])))
+        out = out.where(among(F.col("customer_segment"), ctx.values["customer_segment"]))
     return out
 
 
@@ -569,7 +593,7 @@ def revenue_contribution(star: Star, by: list[str] | None = None, ctx: FilterCon
         "contribution", ratio(F.col("total_revenue"), F.sum("total_revenue").over(Window.partitionBy(*by)))
     )
     if "customer_segment" in ctx.values:
-        out = out.where(F.col("customer_segment").isin(list(ctx.values["customer_segment"])))
+        out = out.where(among(F.col("customer_segment"), ctx.values["customer_segment"]))
     return out
 
 
@@ -581,7 +605,7 @@ def segment_contribution_by_state(star: Star, ctx: FilterContext = EMPTY) -> Dat
 
 def repeat_purchase_rate(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     """Share of persons (customer_unique_id) with two or more distinct delivered orders."""
-    people = star.raw.customers if star.raw is not None else star.dim_customer
+    people = star.customers
     orders = sales(star, ctx).select("order_id", "customer_id").join(
         people.where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id"),
         "customer_id",

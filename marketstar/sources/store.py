@@ -49,6 +49,14 @@ def shared_folder(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def keep(table: DataFrame) -> DataFrame:
+    """Compute a table once and read it from the shared folder from then on, also after an executor is lost."""
+    context = table.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(table.sparkSession))
+    return table.checkpoint()
+
+
 def default_store_root(spark: SparkSession, area: str) -> str:
     """A folder for stored tables inside the session's shared checkpoint folder."""
     return f"{shared_folder(spark)}/marketstar/{area}"
