@@ -7,6 +7,7 @@ zone or locale enters any result.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ def whole_days_between(end: Column, start: Column) -> Column:
     return F.extract(F.lit("DAY"), end - start).cast("int")
 
 
+def fractional_days_between(end: Column, start: Column) -> Column:
+    """``end - start`` in days, with the rest of a day as a fraction: 36 h are 1.5; NULL if either is NULL."""
+    span = end - start
+    seconds = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    parts = [F.extract(F.lit(unit), span) * size for unit, size in seconds.items()]
+    return reduce(lambda a, b: a + b, parts).cast("double") / 86400
+
+
 def padded_month_name(day: Column) -> Column:
     """English month name, capitalised, right-padded with spaces to 9 characters."""
     return F.rpad(F.date_format(day, "MMMM"), NAME_WIDTH, " ")

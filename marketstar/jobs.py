@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.operators import checks, load, refresh, star as st
+from marketstar.operators import checks, clean, load, refresh, star as st
 from marketstar.operators.quantile import approx_quantile
-from marketstar.plans import dashboards as db, reports as rp
+from marketstar.plans import choices, dashboards as db, markets, publish, reports as rp
 from marketstar.plans.context import SP_ROLE, Role
 from marketstar.sources.raw import read_raw_tables
 from marketstar.streaming import live_kpis
@@ -31,6 +31,11 @@ def load_raw_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet")
     return load.load_raw_tables(spark, tables_dir, fmt)
 
 
+def clean_load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the good rows of the raw tables and set the bad ones aside with their reasons; nine-row report."""
+    return clean.clean_load(spark, read_raw_tables(spark, tables_dir))
+
+
 def refresh_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, store, publish and check the star; returns the stored fact."""
     return refresh.refresh_star(_star(spark, tables_dir)).fact
@@ -344,6 +349,39 @@ def operations_dashboard(spark: SparkSession, tables_dir: str, year: int | None
     return db.stack_page("operations", db.operations_page(_star(spark, tables_dir), year, quarter, target))
 
 
+def publish_dashboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the star once and publish all pages from it, for everyone and for the SP role."""
+    return publish.publish_dashboards(_star(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- slicer choices and markets
+
+
+def kpis_by_slicer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return choices.kpis_by_slicer_value(_star(spark, tables_dir))
+
+
+def growth_by_period_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return choices.growth_by_period_choice(_star(spark, tables_dir))
+
+
+def revenue_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, tables_dir)
+    return markets.revenue_map(st.Star(raw), raw.geolocation)
+
+
+def untapped_category_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.untapped_category_states(_star(spark, tables_dir))
+
+
+def delivery_lane_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.delivery_lane_performance(read_raw_tables(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.cohort_retention(_star(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -22,7 +22,17 @@ PAGE_COLUMNS = ("page", "visual", "attributes", "measure", "value")
 
 
 def _period(ctx: FilterContext, year: int | None, quarter: int | None) -> FilterContext:
-    return ctx if year is None else ctx.with_period(year, quarter)
+    """A year, a quarter of it, or that quarter of every year."""
+    if year is None:
+        return ctx if quarter is None else ctx.replace("quarter", [quarter])
+    return ctx.with_period(year, quarter)
+
+
+def _months(ctx: FilterContext, year: int | None, month: int | None) -> FilterContext:
+    """A year, a month of it, or that month of every year."""
+    if year is None:
+        return ctx if month is None else ctx.replace("month", [month])
+    return ctx.with_period(year) if month is None else ctx.with_month(year, month)
 
 
 def _stack(
@@ -61,9 +71,8 @@ def executive_page(
     """
     seen = star if role is None else restrict(star, role)
     sliced = _period(ctx, year, quarter)
-    cards = rp.kpi_summary(seen, ctx) if year is None else rp.period_kpi_summary(seen, *sliced.ranges[-1], ctx)
     visuals = [
-        _stack("cards", cards, ["total_revenue", "total_orders", "aov", "growth"]),
+        _stack("cards", rp.kpi_summary(seen, sliced), ["total_revenue", "total_orders", "aov", "growth"]),
         _stack("monthly_trend", rp.monthly_revenue_trend(seen, sliced), ["total_revenue"]),
         _stack("revenue_by_state", rp.revenue_by_state(seen, sliced), ["total_revenue"], "customer_state"),
     ]
@@ -80,10 +89,10 @@ def sales_page(
 ) -> DataFrame:
     """Top categories, growth table, treemap with leading states, tooltip trends and a product drill-through.
 
-    Sliced by a year or one month of it. Without a category, the drill-through shows the page's top one.
+    Sliced by a year, a month of it, or a month of every year. Without a category, the drill-through shows the page's top one.
     """
     seen = star if role is None else restrict(star, role)
-    sliced = _period(ctx, year, None) if month is None else ctx.with_month(year, month)
+    sliced = _months(ctx, year, month)
     growth = ["total_revenue", "revenue_lm", "growth"]
     products = ["total_revenue", "total_orders", "item_count"]
     visuals = [
@@ -117,6 +126,23 @@ def operations_page(
     }
 
 
+def operations_rows(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
+    """The operations page in the form of the other pages: one row per visual, member and measure."""
+    visuals = [
+        _stack("late_rate_vs_target", rp.late_rate_vs_target(star, ctx), ["late_rate", "target"]),
+        _stack(
+            "delivery_vs_review_by_state", rp.delivery_vs_review_by_state(star, ctx),
+            ["avg_delivery_days", "avg_delay_days", "avg_review_score", "total_orders"], "customer_state",
+        ),
+        _stack("payment_method_mix", rp.payment_method_mix(star, ctx), ["total_orders", "share"], "primary_payment_type"),
+        _stack(
+            "segment_summary", rp.segment_summary(star, ctx),
+            ["customers", "total_orders", "total_revenue", "contribution"], "customer_segment",
+        ),
+    ]
+    return reduce(DataFrame.unionByName, visuals)
+
+
 def stack_visual(page: str, visual: str, df: DataFrame) -> DataFrame:
     """One row per (cell, measure): group values as strings in a map, measures as doubles."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name != "position"]
