@@ -62,8 +62,8 @@ def dim_seller(sellers: DataFrame) -> DataFrame:
     return sellers.select("seller_id", "seller_city", "seller_state")
 
 
-def dim_delivery(shop_orders: DataFrame, status: str = DELIVERED) -> DataFrame:
-    """Per delivered order (with or without lines): dates, delay and late flag.
+def dim_delivery(shop_orders: DataFrame, status: str = DELIVERED, *also: str) -> DataFrame:
+    """Per delivered order (with or without lines): dates, delay and late flag, and further columns by name.
 
     ``delay_days`` is signed and truncated toward zero; ``is_late`` is any
     positive gap, even a second, and never NULL.
@@ -77,6 +77,7 @@ def dim_delivery(shop_orders: DataFrame, status: str = DELIVERED) -> DataFrame:
         estimated.alias("estimated_date"),
         whole_days_between(delivered, estimated).alias("delay_days"),
         F.coalesce(delivered > estimated, F.lit(False)).alias("is_late"),
+        *also,
     )
 
 

@@ -277,17 +277,23 @@ def sum_by_attributes(
     Sums add up, so the fact is first reduced to one row per (dimension keys,
     date parts, ``extra`` columns) with a map-side partial aggregate; the
     dimension joins then see one row per key instead of one per line, and the
-    shuffle that feeds them already partitions by the key. The result column
+    shuffle that feeds them already partitions by the key. Customers are the
+    exception next to other groups: nearly every order has a customer id of its
+    own, so their attributes are joined first and grouped by. The result column
     is ``_sum``; group columns are the attributes and the ``extra`` names.
     """
     attributes = list(attributes)
     extra = dict(extra or {})
     dates = [a for a in attributes if a in ("year", "quarter", "month")]
     joined_attributes = [a for a in attributes if a not in dates]
-    keys = sorted({DIMENSION_OF[a][1] for a in joined_attributes})
-    groups = [F.col(k) for k in keys]
+    of_customers = [a for a in joined_attributes if DIMENSION_OF[a][1] == "customer_id"]
+    if len(of_customers) == len(attributes) and not extra:
+        of_customers = []
+    later = [a for a in joined_attributes if a not in of_customers]
+    fact = with_attributes(fact, star, of_customers, how)
+    groups = [F.col(k) for k in [*of_customers, *sorted({DIMENSION_OF[a][1] for a in later})]]
     groups += [_date_part(a, F.col("full_date")).alias(a) for a in dates]
     groups += [column.alias(name) for name, column in extra.items()]
     reduced = fact.groupBy(*groups).agg(F.sum(value).alias("_sum"))
-    out = with_attributes(reduced, star, joined_attributes, how)
+    out = with_attributes(reduced, star, later, how)
     return out.groupBy(*attributes, *extra).agg(F.sum("_sum").alias("_sum"))

@@ -27,7 +27,7 @@ from marketstar.plans.context import (
     with_attributes,
 )
 from marketstar.plans.periods import month_before, near_ranges, selected_days
-from marketstar.operators.star import Star
+from marketstar.operators.star import Star, dim_delivery
 
 REVENUE = "decimal(20,2)"
 
@@ -656,12 +656,10 @@ def seller_scorecard(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
 def late_order_list(star: Star) -> DataFrame:
     """Delivered orders that arrived after the estimate (any amount), with customer and state."""
     raw = star._need_raw()
-    late = star.dim_delivery.where(F.col("is_late"))
-    owners = raw.shop_orders.select("order_id", "customer_id")
+    late = dim_delivery(raw.shop_orders, star.status, "customer_id").where(F.col("is_late"))
     states = raw.customers.select("customer_id", "customer_state")
     return (
-        late.join(owners, "order_id", "left")
-        .join(states, "customer_id", "left")
+        late.join(states, "customer_id", "left")
         .select(
             "order_id", "customer_id", "customer_state", "purchase_date", "delivered_date", "estimated_date", "delay_days"
         )

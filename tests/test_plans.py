@@ -30,4 +30,20 @@ def test_status_filter_and_column_pruning_reach_the_scans(spark, data_root):
 
 def test_period_slicer_is_pushed_to_the_order_scan(spark, data_root):
     text = plan_text(spark, jobs.top_categories_in_quarter(spark, f"{data_root}/sf0.001"))
-    assert "GreaterThanOrEqual(order_purchase_timestamp" in text or "order_purchase_timestamp" in text
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line and "order_purchase_timestamp" in line]
+    assert pushed and "GreaterThanOrEqual(order_purchase_timestamp" in pushed[0]
+
+
+@pytest.mark.parametrize("name", ["revenue_by_category_state", "top_state_by_category", "category_rank_by_state", "state_revenue_growth"])
+def test_revenue_is_not_grouped_by_customer_next_to_other_keys(spark, data_root, name):
+    text = plan_text(spark, getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    keys = [line for line in text.splitlines() if line.startswith("Keys [")]
+    assert keys and not any("customer_id" in line for line in keys)
+
+
+@pytest.mark.parametrize("name", ["payment_method_mix", "period_hierarchy", "kpis_by_slicer_value", "late_order_list"])
+def test_tables_are_scanned_once(spark, data_root, name):
+    text = plan_text(spark, getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    scans = [line for line in text.splitlines() if line.startswith("Location") and "/order_items.parquet" in line]
+    orders = [line for line in text.splitlines() if line.startswith("Location") and "/shop_orders.parquet" in line]
+    assert len(scans) == (name != "late_order_list") and len(orders) == 1
