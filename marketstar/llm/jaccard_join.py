@@ -31,9 +31,9 @@ from marketstar.llm.scratch import Scratch
 from marketstar.llm.words import Slice, Words, mix, shingles_of, slices
 
 WIDTH = 5
-#: How many of the most frequent shingles come last in the order that decides which are "rare". The list only
-#: orders: any length gives the same links.
-FREQUENT = 200_000
+#: Shingles are counted over the whole corpus by this many of their hash values, to order them from rare to common.
+#: The counts only order: any number of values gives the same links.
+COUNTED_VALUES = 1 << 21
 #: Largest set that may be enumerated; the cost decides below it.
 MOST_ENUMERATED = 16
 #: Distances up to this one link; the margin covers rounding, as whole sets decide.
@@ -136,15 +136,31 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "digest", "sketch"])
 
 
-def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles found in several texts of a batch: enough to tell the most frequent ones of the corpus."""
+def _value(shingles: np.ndarray) -> np.ndarray:
+    """The hash value that a shingle is counted under."""
+    return (shingles >> np.uint64(40)).astype(np.int64) & (COUNTED_VALUES - 1)
+
+
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of the task have a shingle with each hash value."""
+    counts = np.zeros(COUNTED_VALUES, dtype=np.int32)
     for batch in batches:
-        parts = [shingles for _, shingles, _ in shingle_sets(batch.column(0))]
-        values, counts = np.unique(np.concatenate(parts or [np.zeros(0, np.uint64)]), return_counts=True)
-        several = counts >= 3
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(values[several].view(np.int64)), pa.array(counts[several])], ["shingle", "count"]
-        )
+        for _, shingles, _ in shingle_sets(batch.column(0)):
+            values, times = np.unique(_value(shingles), return_counts=True)
+            counts[values] += times.astype(np.int32)
+    found = np.flatnonzero(counts)
+    for at in range(0, len(found), 1 << 16):
+        some = found[at : at + (1 << 16)]
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])], ["value", "count"])
+
+
+def commonness(documents: DataFrame) -> np.ndarray:
+    """For each hash value of shingles, how many texts of the corpus have it: a table of fixed size."""
+    counts = documents.select("text").mapInArrow(_count_values, "value int, count int")
+    counts = counts.groupBy("value").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros(COUNTED_VALUES, dtype=np.int64)
+    table[counts["value"].to_numpy()] = counts["count"].to_numpy()
+    return np.minimum(table, np.iinfo(np.int32).max).astype(np.int32)
 
 
 def _subset_keys(shingles: list[int]) -> Iterator[tuple[int, int]]:
@@ -159,16 +175,12 @@ def _subset_keys(shingles: list[int]) -> Iterator[tuple[int, int]]:
         yield from ((int(k), min(n, m)) for k in keys.view(np.int64))
 
 
-def _keys(documents: DataFrame, frequent: list[tuple[int, int]], boundary: int) -> DataFrame:
+def _keys(documents: DataFrame, common: np.ndarray, boundary: int) -> DataFrame:
     """Keys under which documents can meet: (key, doc_id, n, least).
 
     ``least`` is 0 for a list entry. For a subset it is the smaller of the two
     sizes it is meant for: a set of that size links with every other one under the key.
     """
-    table = np.array(sorted(frequent), dtype=np.int64).reshape(-1, 2)
-    values = table[:, 0].view(np.uint64)
-    by_value = np.argsort(values)
-    values, counts = values[by_value], table[by_value, 1]
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,11 +195,7 @@ def _keys(documents: DataFrame, frequent: list[tuple[int, int]], boundary: int)
                 small = fresh & (sizes > 0) & (sizes <= boundary)
                 listed = fresh & (4 * sizes >= 3 * (boundary + 1))
                 row_of = np.repeat(np.arange(len(sizes)), sizes)
-                commonness = np.zeros(len(shingles), dtype=np.int64)
-                if len(values):
-                    place = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
-                    commonness = np.where(values[place] == shingles, counts[place], 0)
-                order = np.lexsort((shingles, commonness, row_of))
+                order = np.lexsort((shingles, common[_value(shingles)], row_of))
                 rare = listed[row_of] & (np.arange(len(shingles)) - first[row_of] < rare_count(sizes)[row_of])
                 rows = row_of[rare]
                 more = [
@@ -266,13 +274,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         members = scratch.keep(profile.join(classes.drop("n"), "digest", "left").select("doc_id", "n", "class"))
         sizes = classes.where(F.col("n") <= 2 * MOST_ENUMERATED).groupBy("n").count()
         boundary = choose_boundary({row["n"]: row["count"] for row in sizes.collect()})
-        counts = documents.select("text").mapInArrow(_local_counts, "shingle long, count long")
-        most = counts.groupBy("shingle").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "shingle")
-        frequent = [tuple(row) for row in most.limit(FREQUENT).collect()]
 
         # One head for many lists means few different comparisons; under a subset key it must be of the smaller size.
         by_key = "partition by key order by if(least = 0, 0, n), doc_id rows between unbounded preceding and unbounded following"
-        met = _keys(documents, frequent, boundary).selectExpr(
+        met = _keys(documents, commonness(documents), boundary).selectExpr(
             "doc_id", "least", f"first(struct(n, doc_id)) over ({by_key}) as head"
         )
         met = met.where("doc_id <> head.doc_id and (least = 0 or head.n = least)")
