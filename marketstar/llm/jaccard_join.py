@@ -294,9 +294,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         links = compared.where("linked").select("a", "b").union(met.where("sure").select("a", "b"))
         parts = scratch.keep(connect(links, scratch))
         # Members of a list that its head didn't join up: compare those whose distances to the head allow a link, and
-        # that stand behind others' heads in as many lists as two linked sets of their sizes share.
-        behind = met.groupBy("doc_id", "a").agg(F.sum("lists").alias("lists")).groupBy("a").agg(F.max("lists").alias("lists"))
-        sized = compared.join(classes.select(F.col("class").alias("a"), "n"), "a").join(behind, "a")
+        # that stand behind common heads in as many lists as two linked sets of their sizes share. A pair is sought
+        # at its rarest common head, so only lists of that head and of more crowded ones count.
+        lists = met.where("lists > 0").groupBy("doc_id", "a", "b").agg(F.sum("lists").alias("lists"))
+        lists = lists.groupBy("a", "b").agg(F.max("lists").alias("lists"))
+        crowded_first = "partition by a order by crowd desc, b rows between unbounded preceding and current row"
+        behind = lists.join(lists.groupBy("b").agg(F.count("*").alias("crowd")), "b").selectExpr(
+            "a", "b", f"sum(lists) over ({crowded_first}) as lists"
+        )
+        sized = compared.join(classes.select(F.col("class").alias("a"), "n"), "a").join(behind, ["a", "b"])
         sized = sized.join(parts.withColumnRenamed("node", "a"), "a", "left")
         sized = scratch.keep(sized.select("a", "b", "least", "most", "n", "lists", F.coalesce("component", "a").alias("part")).distinct())
         x, y = sized.alias("x"), sized.alias("y")
