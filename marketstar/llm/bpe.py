@@ -25,7 +25,7 @@ _NOT_SPACE = re.compile(r"[\x1c-\x1f]")
 _SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _NONE = np.iinfo(np.int64).max
 #: Tree leaves handled at once, chunks remembered per worker, and bytes of text per returned batch.
-LEAVES, REMEMBERED, BATCH_BYTES = 1 << 20, 200_000, 4 << 20
+LEAVES, REMEMBERED, BATCH_BYTES = 1 << 18, 200_000, 4 << 20
 
 
 class WordBpe:
