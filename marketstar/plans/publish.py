@@ -43,7 +43,9 @@ def publish_dashboards(star: Star, root: str | None = None, roles: Mapping[str,
     spark = star.spark
     root = root or store.default_store_root(spark, "published")
     stored = refresh_star(star, root).star
-    store.replace_tables({name: role_pages(Star.from_tables(stored.tables()), role) for name, role in roles.items()}, root, NAME)
+    # One role after the other: a page set has many plans, and the driver holds those that run.
+    pages = {name: store.keep(role_pages(Star.from_tables(stored.tables()), role)) for name, role in roles.items()}
+    store.replace_tables(pages, root, NAME)
     return read_dashboards(spark, root, roles)
 
 
