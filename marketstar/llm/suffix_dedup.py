@@ -271,7 +271,8 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
             "doc_id", "shiftright(run, 8) as start", f"shiftright(run, 8) + (run & 255) + {LENGTH - 1} as end"
         )
         marks = copies.union(sorted_runs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
-        marks = scratch.keep(marks)
+        # Only the spans are stored, as they are far smaller than the texts that remain.
+        marks = marks.checkpoint()
         scratch.release()
-        found = texts.join(marks, "doc_id", "left").select("doc_id", "text", "marks")
-        return found.mapInArrow(_remove, "doc_id long, kept binary, n_removed long, n_spans long").checkpoint()
+    found = texts.join(marks, "doc_id", "left").select("doc_id", "text", "marks")
+    return found.mapInArrow(_remove, "doc_id long, kept binary, n_removed long, n_spans long")
