@@ -1,7 +1,8 @@
 """Prepare a corpus for language-model training, from raw documents to token ids.
 
 Each stage is written as Parquet and read again by the next one, so a stage that
-fails is repeated from its input, not from the start.
+fails is repeated from its input, not from the start. Empty tables pass through
+all stages, and further columns of the documents are kept until the last one.
 """
 
 from __future__ import annotations
@@ -16,29 +17,37 @@ from marketstar.llm.scratch import shared_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, among them null, empty and blank texts."""
     return quality_rules.keep_good(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that share an id are texts of one document, of which equal ones stay once.
+    Documents without an id all stay.
+    """
     copies = jaccard_join.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Only the few ids with several rows have their texts shuffled.
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.join(repeated.union(copies), "doc_id", "left_anti").select(docs.columns)
+    several = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").select(docs.columns)
+    return once.union(several.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; where several rows share an id, all of them."""
     leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind."""
+    """Replace personal data by its kind in each row; null and empty texts stay as they are."""
     return personal_data.redact_documents(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, packed as little-endian 32-bit integers, and their number."""
+    """Token ids of each document, packed as little-endian 32-bit integers, and their number; a null text has none."""
     encoded = bpe.encode_documents(docs)
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
