@@ -51,7 +51,7 @@ PERMISSIVE = frozenset({"apache", "mit", "bsd", "isc", "zlib", "cc-by", "public-
 
 _ORDER = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
-_EXPRESSION = re.compile(r"[ \t]*((?:[()][ \t]*|[A-Za-z0-9.+-]+[ \t]*)+)")
+_EXPRESSION = re.compile(rb"[ \t]*((?:[()][ \t]*|[A-Za-z0-9.+-]+[ \t]*)+)")
 _TO_WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
 )
@@ -115,12 +115,15 @@ def evaluate(postfix: list[str], allowed: frozenset[str] = PERMISSIVE) -> bool:
 
 
 def _licences(postfix: list[str]) -> list[str]:
-    """Identifiers of licences; what follows WITH names an exception."""
+    """Identifiers of licences in any order; what follows WITH names an exception."""
     stack: list[list[str]] = []
     for token in postfix:
         if token in _ORDER:
             right, left = stack.pop(), stack.pop()
-            stack.append(left if token == "with" else left + right)
+            if token != "with":
+                left, right = sorted((left, right), key=len, reverse=True)
+                left += right
+            stack.append(left)
         else:
             stack.append([token])
     return stack[0]
@@ -162,16 +165,15 @@ class Scan:
         tag = lower.find(TAG.encode())
         while tag >= 0:
             tag += len(TAG)
-            line_end = text.find(b"\n", tag)
-            self._declared(text[tag : line_end if line_end >= 0 else len(text)].decode("utf-8", "replace"), allowed)
+            found = _EXPRESSION.match(text, tag)
+            self._declared(found[1].decode() if found else "", allowed)
             tag = lower.find(TAG.encode(), tag)
         if self.usable is None and self.labels:
             self.usable = self.labels <= allowed
 
-    def _declared(self, rest: str, allowed: frozenset[str]) -> None:
-        found = _EXPRESSION.match(rest)
+    def _declared(self, expression: str, allowed: frozenset[str]) -> None:
         try:
-            postfix = to_postfix(found[1] if found else "")
+            postfix = to_postfix(expression)
         except ValueError:
             return
         self.labels |= {identifier_label(x) or x.lower() for x in _licences(postfix)}
