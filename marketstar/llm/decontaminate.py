@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.llm.words import Slice, Words, mix, shingles_of, slices
+from marketstar.llm.scratch import shared_folder
+from marketstar.llm.words import mix, shingles_of, slices, words_of
 
 #: Hash functions. A window that holds 0.75 of an item is at least 0.17 similar to it, so that one in 10^5 is missed.
 HASHES = 64
-#: Items in an index at most; more are searched for in several passes over the documents.
-ITEMS_PER_PASS = 50_000
+#: About as many items, and bytes of their texts, are in an index; more are searched for in several passes over the documents.
+ITEMS_PER_PASS, BYTES_PER_PASS = 50_000, 32 << 20
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 _FILTER_BITS = 20
 
@@ -31,8 +32,7 @@ _FILTER_BITS = 20
 def _shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """By slice: the first row, the shingles of all texts in order, and where each text's begin."""
     for at, _, raw, offsets in slices(texts):
-        part = Slice(raw, offsets)
-        shingles, text_of = shingles_of(Words(part.hash(part.starts, part.stops), part.text_of, part.first))
+        shingles, text_of = shingles_of(words_of(raw, offsets))
         yield at, shingles, np.searchsorted(text_of, np.arange(len(offsets)))
 
 
@@ -128,12 +128,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 75) ->
 
     Shingles are five lower-cased words; an item with fewer words is found
     only in a text of exactly these words. Null, empty and blank texts match
-    nothing. Repeated rows on either side give repeated pairs. Other columns are
-    dropped. Items beyond a fixed number are searched for in further passes.
+    nothing. Repeated documents give repeated pairs, repeated items don't. Other
+    columns are dropped. Only one pass's items are ever held at once: each pass
+    over the documents is finished before the next one's items are fetched.
     """
+    shared_folder(documents.sparkSession)
     documents = documents.select("doc_id", F.lower("text").alias("text"))
-    benchmark = benchmark.select("item_id", F.lower("text").alias("text"))
-    passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
+    benchmark = benchmark.select("item_id", F.lower("text").alias("text")).distinct()
+    items, size = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    passes = max(1, -(-items // ITEMS_PER_PASS), -(-size // BYTES_PER_PASS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    found = [_search(documents, benchmark.where(part == i).toArrow(), percent) for i in range(passes)]
+    found = [_search(documents, benchmark.where(part == i).toArrow(), percent).checkpoint() for i in range(passes)]
     return reduce(DataFrame.union, found)

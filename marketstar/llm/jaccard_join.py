@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from marketstar.llm.components import connect
 from marketstar.llm.scratch import Scratch
-from marketstar.llm.words import Slice, Words, mix, shingles_of, slices
+from marketstar.llm.words import mix, shingles_of, slices, words_of
 
 WIDTH = 5
 #: Shingles are counted over the whole corpus by this many of their hash values, to order them from rare to common.
@@ -78,8 +78,7 @@ def choose_boundary(sets_by_size: dict[int, int]) -> int:
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slice by slice: the first row, all distinct shingles by row and value, and where each row's begin."""
     for at, _, raw, offsets in slices(texts):
-        part = Slice(raw, offsets)
-        shingles, text_of = shingles_of(Words(part.hash(part.starts, part.stops), part.text_of, part.first), WIDTH)
+        shingles, text_of = shingles_of(words_of(raw, offsets), WIDTH)
         order = np.lexsort((shingles, text_of))
         shingles, text_of = shingles[order], text_of[order]
         new = np.ones(len(shingles), dtype=bool)

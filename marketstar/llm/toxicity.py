@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.llm.words import Slice, slices
+from marketstar.llm.words import Slice, pieces, slices
 
 #: Labelled rows that a model is fitted on at most, and the share of the sample that builds the lexicons.
 MAX_LABELLED, LEXICON_SHARE = 6000, 0.5
@@ -42,19 +42,22 @@ def text_features(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     Punctuation at either end of a word is left out by taking letters only from
     the first one on; beginnings make the trailing part matter little.
     """
-    part = Slice(raw, offsets)
-    # A word's last byte is dropped where it is an ASCII sign such as a comma.
-    last = raw[part.stops - 1] if len(part.stops) else raw[:0]
-    sign = (last < 0x80) & ~((last | 0x20) - ord("a") < 26)
-    stops = np.where(sign, part.stops - 1, part.stops)
-    found = [part.hash(part.starts, stops)]
-    text_of = [part.text_of]
-    for length in BEGINNINGS:
-        long_enough = stops - part.starts > length
-        starts = part.starts[long_enough]
-        found.append(part.hash(starts, starts + length) + np.uint64(length))
-        text_of.append(part.text_of[long_enough])
-    return (np.concatenate(found) % np.uint64(SLOTS)).astype(np.int32), np.concatenate(text_of)
+    found, text_of = [], []
+    for piece, bounds in pieces(raw, offsets):
+        part = Slice(piece, bounds)
+        # A word's last byte is dropped where it is an ASCII sign such as a comma.
+        last = piece[part.stops - 1] if len(part.stops) else piece[:0]
+        sign = (last < 0x80) & ~((last | 0x20) - ord("a") < 26)
+        stops = np.where(sign, part.stops - 1, part.stops)
+        found.append((part.hash(part.starts, stops) % np.uint64(SLOTS)).astype(np.int32))
+        text_of.append(part.text_of)
+        for length in BEGINNINGS:
+            long_enough = stops - part.starts > length
+            starts = part.starts[long_enough]
+            slots = (part.hash(starts, starts + length) + np.uint64(length)) % np.uint64(SLOTS)
+            found.append(slots.astype(np.int32))
+            text_of.append(part.text_of[long_enough])
+    return np.concatenate(found), np.concatenate(text_of)
 
 
 class Examples(NamedTuple):

@@ -1,12 +1,13 @@
 """Words and word shingles of many texts at once, as 64-bit hashes in numpy arrays.
 
 Arrow hands a batch of texts over as one byte buffer with offsets. Splitting and
-hashing work on slices of that buffer, so no Python string is made per word and
-memory is bounded by the slice size, or by the longest single text.
+hashing work on slices of that buffer, so no Python string is made per word.
+Texts longer than a slice are cut at white space and keep only their hashes.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -16,6 +17,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
+_GAP = re.compile(rb"[\x20\x09-\x0d]")
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -118,10 +120,31 @@ class Slice:
         return mix((self._sums[stops] - self._sums[starts]) * self._inverse[starts])
 
 
+def pieces(raw: np.ndarray, offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A slice as it is, or where it is a single text of over `limit` bytes, its pieces, cut at white space.
+
+    A word's hash doesn't depend on its place, so the pieces have the words of the whole text.
+    """
+    if len(offsets) > 2 or len(raw) <= limit:
+        yield raw, offsets
+        return
+    at = 0
+    while at < len(raw):
+        gap = _GAP.search(memoryview(raw), at + limit)
+        end = gap.end() if gap else len(raw)
+        yield raw[at:end], np.array([0, end - at])
+        at = end
+
+
 def words_of(raw: np.ndarray, offsets: np.ndarray) -> Words:
     """Hashes of the words of each text in a slice."""
-    part = Slice(raw, offsets)
-    return Words(part.hash(part.starts, part.stops), part.text_of, part.first)
+    hashes, text_of = [], []
+    for piece, bounds in pieces(raw, offsets):
+        part = Slice(piece, bounds)
+        hashes.append(part.hash(part.starts, part.stops))
+        text_of.append(part.text_of)
+    owners = np.concatenate(text_of)
+    return Words(np.concatenate(hashes), owners, np.searchsorted(owners, np.arange(len(offsets))))
 
 
 def shingles_of(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
