@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,8 @@ VOCABULARY = "word_bpe_49k.json"
 _NOT_SPACE = re.compile(r"[\x1c-\x1f]")
 _SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _NONE = np.iinfo(np.int64).max
-#: Tree leaves handled at once, chunks remembered per worker, and bytes of text per returned batch.
-LEAVES, REMEMBERED, BATCH_BYTES = 1 << 20, 200_000, 4 << 20
+#: Tree leaves handled at once, chunks and words remembered per worker, and bytes of text per returned batch.
+LEAVES, REMEMBERED, BATCH_BYTES = 1 << 20, 400_000, 4 << 20
 
 
 class WordBpe:
@@ -53,7 +54,9 @@ class WordBpe:
         order = np.argsort(keys)
         self._keys, self._ranks = keys[order], order
         self._merged = np.array([ids[a + b] for a, b in merges], dtype=np.int64)
+        #: Ids and decoded form of chunks of text, and of the normalized words that many chunks share.
         self._known: dict[str, tuple[bytes, str]] = {}
+        self._words: dict[str, tuple[bytes, str]] = {}
 
     @staticmethod
     def _key(left, right):
@@ -128,36 +131,41 @@ class WordBpe:
         kept = symbols >= 0
         return symbols[kept].astype("<u4").tobytes(), np.cumsum(kept.sum(axis=1))
 
-    def decode(self, ids: bytes) -> str:
-        """The text of packed token ids: their tokens, separated by blanks."""
-        return " ".join([self.tokens[i] for i in np.frombuffer(ids, dtype="<u4").tolist()])
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words and remember them, each with its tokens separated by blanks."""
+        packed = self.encode_words(words)
+        tokens = [self.tokens[i] for i in np.frombuffer(b"".join(packed), dtype="<u4").tolist()]
+        start = 0
+        for word, ids in zip(words, packed, strict=True):
+            end = start + len(ids) // 4
+            self._words[word] = ids, " ".join(tokens[start:end])
+            start = end
 
-    def _learn(self, chunks: Iterable[str]) -> None:
-        """Encode chunks of text without white space and remember them, each with its decoded form."""
-        new = [c for c in dict.fromkeys(chunks) if c not in self._known]
+    def _learn(self, parts: list[list[str]]) -> None:
+        """Encode the chunks of text without white space that are new, and remember them with their decoded form."""
+        new = list(set().union(*parts).difference(self._known))
         if not new:
             return
         line = self._normalize(" ".join(new))
         ends = np.cumsum([len(x) + 1 for x in line.split(" ")])
-        words, places = [], []
-        for word, (start, _) in self._split(line):
-            words.append(word)
-            places.append(start)
-        distinct = list(dict.fromkeys(words))
-        encoded = {w: (ids, self.decode(ids)) for w, ids in zip(distinct, self.encode_words(distinct), strict=True)}
+        pieces = self._split(line)
+        words, places = [word for word, _ in pieces], [span[0] for _, span in pieces]
+        self._learn_words(list(set(words).difference(self._words)))
+        encoded = [self._words[word] for word in words]
         start = 0
         for chunk, end in zip(new, np.searchsorted(places, ends).tolist(), strict=True):
             if end == start + 1:
-                self._known[chunk] = encoded[words[start]]
+                self._known[chunk] = encoded[start]
             else:
-                parts = [encoded[w] for w in words[start:end]]
-                self._known[chunk] = b"".join([x for x, _ in parts]), " ".join([x for _, x in parts])
+                found = encoded[start:end]
+                self._known[chunk] = b"".join([x for x, _ in found]), " ".join([x for _, x in found])
             start = end
 
     def encode_and_decode(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
         """Packed ids of each text, and the text they decode to."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
+        for remembered in (self._known, self._words):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
         parts = []
         for text in texts:
             found, at = [], 0
@@ -167,12 +175,12 @@ class WordBpe:
             parts.append(found + self._chunks(text[at:]))
         for token, i in self.special.items():
             self._known[token] = np.array([i], dtype="<u4").tobytes(), token
-        self._learn(chunk for part in parts for chunk in part)
+        self._learn(parts)
         ids, decoded = [], []
         for part in parts:
-            pairs = [self._known[chunk] for chunk in part]
-            ids.append(b"".join([x for x, _ in pairs]))
-            decoded.append(" ".join([x for _, x in pairs if x]))
+            packed, tokens = zip(*map(self._known.__getitem__, part)) if part else ((), ())
+            ids.append(b"".join(packed))
+            decoded.append(" ".join(filter(None, tokens)))
         return ids, decoded
 
     @staticmethod
@@ -180,6 +188,12 @@ class WordBpe:
         return [x for x in _SPACE.split(text) if x] if _NOT_SPACE.search(text) else text.split()
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> WordBpe:
+    """The encoder of this worker process, which keeps its words from one task to the next."""
+    return WordBpe(vocabulary)
+
+
 def encode_documents(documents: DataFrame, vocabulary: str | os.PathLike | None = None) -> DataFrame:
     """Token ids of each document's whole text, and the text decoded from them.
 
@@ -192,7 +206,7 @@ def encode_documents(documents: DataFrame, vocabulary: str | os.PathLike | None
     content = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY)).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(content)
+        bpe = _encoder(content)
         for batch in batches:
             keys, texts = batch.column(0).cast(pa.int64()), batch.column(1).fill_null("")
             start = size = 0
