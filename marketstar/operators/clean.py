@@ -27,26 +27,35 @@ def with_reasons(table: DataFrame, name: str, parents: dict[str, DataFrame]) ->
 
     A row breaks a rule if a key column is null, another row has its key, a
     text is longer than declared, or a reference names no row of ``parents``.
-    A table without a key keeps its copies.
+    A table without a key keeps its copies. What is rare is found first, from
+    the keys and references alone: digests of keys that occur again, and values
+    without a parent. So rows are compared in full only where a key may repeat.
     """
     key = PRIMARY_KEYS.get(name)
     faults = []
     rows = table
     if key:
-        rows = table.distinct()
+        keyed = table.withColumn("_digest", F.xxhash64(*key))
+        again = keyed.groupBy("_digest").agg(F.count("*").alias("_rows")).where("_rows > 1")
+        again = store.keep(again.select("_digest"))
+        single = keyed.join(again, "_digest", "left_anti").select(*table.columns, F.lit(False).alias("_repeated"))
+        rows = keyed.join(again, "_digest", "left_semi").select(*table.columns).distinct()
         faults += [F.when(F.col(c).isNull(), f"{c} is null") for c in key]
         # Keys are counted before they are joined back, so a hot key is one row on that side.
         counted = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
         repeated = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key], F.col("_rows").isNotNull())
-        rows = rows.join(counted, list(key), "left")
-        faults.append(F.when(repeated, f"{', '.join(key)} is not unique"))
+        rows = rows.join(counted, list(key), "left").select(*table.columns, repeated.alias("_repeated"))
+        rows = single.unionByName(rows)
+        faults.append(F.when(F.col("_repeated"), f"{', '.join(key)} is not unique"))
     for column, limit in COLUMN_LIMITS.get(name, {}).items():
         faults.append(F.when(F.char_length(column) > limit, f"{column} is longer than {limit}"))
     for child, column, parent, parent_key in FOREIGN_KEYS:
         if child == name:
-            found = f"_{column}_found"
-            rows = rows.join(parents[parent].select(F.col(parent_key).alias(column), F.lit(True).alias(found)), column, "left")
-            faults.append(F.when(F.col(column).isNotNull() & F.col(found).isNull(), f"{column} is not in {parent}"))
+            lost = f"_{column}_lost"
+            values = table.select(column).where(F.col(column).isNotNull()).distinct()
+            values = values.join(parents[parent].select(F.col(parent_key).alias(column)), column, "left_anti")
+            rows = rows.join(store.keep(values.withColumn(lost, F.lit(True))), column, "left")
+            faults.append(F.when(F.col(lost), f"{column} is not in {parent}"))
     return rows.select(*table.columns, F.array_compact(F.array(*faults)).alias(REASONS))
 
 

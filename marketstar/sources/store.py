@@ -50,11 +50,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def keep(table: DataFrame) -> DataFrame:
-    """Compute a table once and read it from the shared folder from then on, also after an executor is lost."""
-    context = table.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(table.sparkSession))
-    return table.checkpoint()
+    """Compute a table once and read it from the shared folder from then on, also after an executor is lost.
+
+    Unlike a checkpoint, the copy is compressed, its columns are read one by one, and it tells Spark its
+    size, from which Spark chooses between a broadcast and a shuffle.
+    """
+    spark = table.sparkSession
+    path = f"{shared_folder(spark)}/marketstar/kept/{new_version()}"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def default_store_root(spark: SparkSession, area: str) -> str:

@@ -131,3 +131,10 @@ def test_cleaning_cascades_and_names_every_reason(spark, make_raw, tmp_path):
     again = clean.clean_load(spark, good, root).collect()
     assert all(r.copies_dropped == r.quarantined == 0 and r.stored == report[r.table_name][3] for r in again)
     assert clean.read_quarantine(spark, "order_items", root).count() == 0
+
+
+def test_good_rows_are_not_moved_to_look_up_their_parents(make_raw):
+    raw = make_raw(shop_orders=[order("a", JAN), order("b", JAN, customer="c2")], customers=[("c1", "u1", "01000", "city", "SP")])
+    rows = clean.with_reasons(raw.shop_orders, "shop_orders", {"customers": raw.customers})
+    assert "hashpartitioning(customer_id" not in rows._jdf.queryExecution().toString()
+    assert {r.order_id: r.reasons for r in rows.collect()} == {"a": [], "b": ["customer_id is not in customers"]}
