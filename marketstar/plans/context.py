@@ -144,10 +144,12 @@ class Role:
 SP_ROLE = Role("regional_sp", MappingProxyType({"customer_state": ("SP",)}))
 
 
-def _values_predicate(values: Mapping[str, tuple]) -> Column:
+def _values_predicate(values: Mapping[str, tuple], carried: str = "") -> Column:
+    """Whether a dimension's row has allowed values; ``carried`` names the column that holds that row, if any."""
+    row = f"{carried}." if carried else ""
     return reduce(
         lambda a, b: a & b,
-        [among(F.col(ATTRIBUTE_COLUMN.get(k, k)), v) for k, v in values.items()],
+        [among(F.col(row + ATTRIBUTE_COLUMN.get(k, k)), v) for k, v in values.items()],
     )
 
 
@@ -192,7 +194,7 @@ class RestrictedStar(Star):
     def __init__(self, star: Star, role: Role) -> None:
         self.raw, self._given = None, {}
         self.status, self.segment_quantile = star.status, star.segment_quantile
-        self._star = star
+        self._star, self._allowed = star, role.customer_values
         customers = _customer_source(star, role.customer_values).where(_values_predicate(role.customer_values))
         self._keys = customers.select("customer_id")
 
@@ -201,6 +203,8 @@ class RestrictedStar(Star):
         return self._star.spark
 
     def _seen(self, rows: DataFrame) -> DataFrame:
+        if "dim_customer" in rows.columns:
+            return rows.where(F.col("dim_customer").isNotNull() & _values_predicate(self._allowed, "dim_customer"))
         return rows.join(self._keys, "customer_id", "left_semi").select(*rows.columns)
 
     @property
@@ -241,6 +245,19 @@ def restrict(star: Star, role: Role) -> Star:
     return RestrictedStar(star, role)
 
 
+def carry_attributes(fact: DataFrame, star: Star, attributes: Iterable[str]) -> DataFrame:
+    """Fact rows with the named attributes of their dimension rows, in a column named after each dimension.
+
+    Reports over such rows read those attributes there instead of joining the dimension each time.
+    """
+    needed: dict[tuple[str, str], list[str]] = {}
+    for attribute in attributes:
+        needed.setdefault(DIMENSION_OF[attribute], []).append(ATTRIBUTE_COLUMN.get(attribute, attribute))
+    for (dimension, key), columns in needed.items():
+        fact = fact.join(star.table(dimension).select(key, F.struct(*columns).alias(dimension)), key, "left")
+    return fact
+
+
 def with_attributes(fact: DataFrame, star: Star, attributes: Iterable[str], how: str = "left") -> DataFrame:
     """Attach dimension attributes to fact rows, joining only the dimensions named.
 
@@ -255,6 +272,10 @@ def with_attributes(fact: DataFrame, star: Star, attributes: Iterable[str], how:
             continue
         needed.setdefault(DIMENSION_OF[attribute], []).append(attribute)
     for (dimension, key), names in needed.items():
+        if dimension in fact.columns:
+            out = out if how == "left" else out.where(F.col(dimension).isNotNull())
+            out = out.withColumns({n: F.col(f"{dimension}.{ATTRIBUTE_COLUMN.get(n, n)}") for n in names})
+            continue
         if dimension == "dim_customer" and "customer_segment" not in names:
             source = _customer_source(star, names)
         else:
@@ -279,7 +300,8 @@ def sum_by_attributes(
     dimension joins then see one row per key instead of one per line, and the
     shuffle that feeds them already partitions by the key. Customers are the
     exception next to other groups: nearly every order has a customer id of its
-    own, so their attributes are joined first and grouped by. The result column
+    own, so their attributes are joined first and grouped by, as are attributes
+    that the rows carry. The result column
     is ``_sum``; group columns are the attributes and the ``extra`` names.
     """
     attributes = list(attributes)
@@ -289,9 +311,10 @@ def sum_by_attributes(
     of_customers = [a for a in joined_attributes if DIMENSION_OF[a][1] == "customer_id"]
     if len(of_customers) == len(attributes) and not extra:
         of_customers = []
-    later = [a for a in joined_attributes if a not in of_customers]
-    fact = with_attributes(fact, star, of_customers, how)
-    groups = [F.col(k) for k in [*of_customers, *sorted({DIMENSION_OF[a][1] for a in later})]]
+    first = [a for a in joined_attributes if a in of_customers or DIMENSION_OF[a][0] in fact.columns]
+    later = [a for a in joined_attributes if a not in first]
+    fact = with_attributes(fact, star, first, how)
+    groups = [F.col(k) for k in [*first, *sorted({DIMENSION_OF[a][1] for a in later})]]
     groups += [_date_part(a, F.col("full_date")).alias(a) for a in dates]
     groups += [column.alias(name) for name, column in extra.items()]
     reduced = fact.groupBy(*groups).agg(F.sum(value).alias("_sum"))

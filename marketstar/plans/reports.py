@@ -508,8 +508,12 @@ def product_drill_through(star: Star, category: str | None = None, ctx: FilterCo
         chosen = top_categories(star, base.drop("category"), 1).select("category").scalar()
     else:
         chosen = F.lit(category)
-    products = star.dim_product.where(F.col("product_category_name_english") == chosen).select("product_id")
-    rows = sales(star, base.drop("category")).join(products, "product_id", "left_semi")
+    rows = sales(star, base.drop("category"))
+    if "dim_product" in rows.columns:
+        rows = rows.where(F.col("dim_product.product_category_name_english") == chosen)
+    else:
+        products = star.dim_product.where(F.col("product_category_name_english") == chosen).select("product_id")
+        rows = rows.join(products, "product_id", "left_semi")
     return rows.groupBy("product_id").agg(
         _revenue(), _orders(), F.count(F.lit(1)).alias("item_count")
     )
@@ -532,6 +536,10 @@ def late_rate_vs_target(star: Star, ctx: FilterContext = EMPTY, target: float =
 
 def fact_orders(star: Star, ctx: FilterContext = EMPTY) -> DataFrame:
     """One row per visible fact order with its per-order values (reviews, delivery timing)."""
+    values = ("customer_id", "avg_review_score", "delay_days", "delivery_days")
+    if set(values) <= set(star.sales.columns):
+        carried = [c for c in ("dim_customer",) if c in star.sales.columns]
+        return sales(star, ctx).groupBy("order_id").agg(*[F.any_value(c).alias(c) for c in [*values, *carried]])
     rows = apply_context(star.fact_order_items, star, ctx)
     timing = star.dim_delivery.select(
         "order_id",

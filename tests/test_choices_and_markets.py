@@ -175,3 +175,13 @@ def test_published_pages_come_from_the_stored_star(spark, market, tmp_path, monk
     with pytest.raises(RuntimeError):
         publish.publish_dashboards(star, root)
     assert publish.read_dashboards(spark, root).count() == len(found)
+
+
+def test_pages_join_sold_lines_once_for_all_visuals(market):
+    star = market[1]
+    lines = publish.with_page_lines(Star.from_tables(star.tables()))
+    for seen, role in ((lines, star), (restrict(lines, SP_ROLE), restrict(star, SP_ROLE))):
+        for report in (reports.revenue_by_state, reports.top_state_by_category, reports.delivery_vs_review_by_state, reports.segment_summary):
+            rows = report(seen)
+            assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+            assert sorted(map(str, rows.collect())) == sorted(map(str, report(role).collect()))
