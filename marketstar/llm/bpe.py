@@ -25,8 +25,8 @@ VOCABULARY = "word_bpe_49k.json"
 _NOT_SPACE = re.compile(r"[\x1c-\x1f]")
 _SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _NONE = np.iinfo(np.int64).max
-#: Tree leaves handled at once, chunks and words remembered per worker, and bytes of text per returned batch.
-LEAVES, REMEMBERED, BATCH_BYTES = 1 << 20, 400_000, 4 << 20
+#: Tree leaves and new chunks handled at once, chunks and words remembered per worker, and bytes of text per returned batch.
+LEAVES, LEARNED, REMEMBERED, BATCH_BYTES = 1 << 20, 1 << 13, 400_000, 1 << 20
 
 
 class WordBpe:
@@ -54,9 +54,9 @@ class WordBpe:
         order = np.argsort(keys)
         self._keys, self._ranks = keys[order], order
         self._merged = np.array([ids[a + b] for a, b in merges], dtype=np.int64)
-        #: Ids and decoded form of chunks of text, and of the normalized words that many chunks share.
-        self._known: dict[str, tuple[bytes, str]] = {}
-        self._words: dict[str, tuple[bytes, str]] = {}
+        #: Packed ids of chunks of text, and of the normalized words that many chunks share.
+        self._known: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
 
     @staticmethod
     def _key(left, right):
@@ -131,34 +131,18 @@ class WordBpe:
         kept = symbols >= 0
         return symbols[kept].astype("<u4").tobytes(), np.cumsum(kept.sum(axis=1))
 
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode words and remember them, each with its tokens separated by blanks."""
-        packed = self.encode_words(words)
-        tokens = [self.tokens[i] for i in np.frombuffer(b"".join(packed), dtype="<u4").tolist()]
-        start = 0
-        for word, ids in zip(words, packed, strict=True):
-            end = start + len(ids) // 4
-            self._words[word] = ids, " ".join(tokens[start:end])
-            start = end
-
-    def _learn(self, parts: list[list[str]]) -> None:
-        """Encode the chunks of text without white space that are new, and remember them with their decoded form."""
-        new = list(set().union(*parts).difference(self._known))
-        if not new:
-            return
+    def _learn(self, new: list[str]) -> None:
+        """Encode new chunks of text without white space, and remember them."""
         line = self._normalize(" ".join(new))
         ends = np.cumsum([len(x) + 1 for x in line.split(" ")])
         pieces = self._split(line)
         words, places = [word for word, _ in pieces], [span[0] for _, span in pieces]
-        self._learn_words(list(set(words).difference(self._words)))
+        unseen = list(set(words).difference(self._words))
+        self._words.update(zip(unseen, self.encode_words(unseen), strict=True))
         encoded = [self._words[word] for word in words]
         start = 0
         for chunk, end in zip(new, np.searchsorted(places, ends).tolist(), strict=True):
-            if end == start + 1:
-                self._known[chunk] = encoded[start]
-            else:
-                found = encoded[start:end]
-                self._known[chunk] = b"".join([x for x, _ in found]), " ".join([x for _, x in found])
+            self._known[chunk] = encoded[start] if end == start + 1 else b"".join(encoded[start:end])
             start = end
 
     def encode_and_decode(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
@@ -174,14 +158,12 @@ class WordBpe:
                 at = match.end()
             parts.append(found + self._chunks(text[at:]))
         for token, i in self.special.items():
-            self._known[token] = np.array([i], dtype="<u4").tobytes(), token
-        self._learn(parts)
-        ids, decoded = [], []
-        for part in parts:
-            packed, tokens = zip(*map(self._known.__getitem__, part)) if part else ((), ())
-            ids.append(b"".join(packed))
-            decoded.append(" ".join(filter(None, tokens)))
-        return ids, decoded
+            self._known[token] = np.array([i], dtype="<u4").tobytes()
+        new = list(set().union(*parts).difference(self._known))
+        for at in range(0, len(new), LEARNED):
+            self._learn(new[at : at + LEARNED])
+        ids = [b"".join(map(self._known.__getitem__, part)) for part in parts]
+        return ids, [" ".join(map(self.tokens.__getitem__, np.frombuffer(x, dtype="<u4").tolist())) for x in ids]
 
     @staticmethod
     def _chunks(text: str) -> list[str]:
